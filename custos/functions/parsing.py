@@ -24,7 +24,6 @@ DATE_SHAPE = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 )
-_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -33,9 +32,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed from rating and date text: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(c: Column | str) -> Column:
     """The text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def full_match(c: Column | str, pattern: str) -> Column:
@@ -69,32 +73,22 @@ def is_integer_text(c: Column | str) -> Column:
 def parse_review_date(c: Column | str) -> Column:
     """Review date text to a UTC instant, NULL when it cannot be read.
 
-    The trimmed text is rewritten into one canonical form (missing time is
-    midnight, missing zone is UTC, the fraction is padded to microseconds) and
-    parsed with a strict pattern, so days absent from the calendar give NULL.
-    The result does not depend on the session time zone.
+    The trimmed text must have the shape ``DATE_SHAPE``; a bare date becomes
+    midnight UTC and a text without a zone gets ``Z``. That canonical text is
+    cast to a timestamp, which checks the calendar (no 2024-02-30, no hour
+    24, offsets within range) and does not depend on the session time zone.
+    One regular expression per value keeps the reader cheap: it runs on
+    every raw row of every load.
     """
     t = trimmed(c)
-    day = F.regexp_extract(t, DATE_SHAPE, 1)
-    clock = F.regexp_extract(t, DATE_SHAPE, 2)
-    fraction = F.regexp_extract(t, DATE_SHAPE, 3)
-    zone = F.regexp_extract(t, DATE_SHAPE, 4)
-    offset = (
-        F.when(zone.isin("", "Z"), F.lit("+00:00"))
-        .when(F.length(zone) == 5, F.concat(zone.substr(1, 3), F.lit(":"), zone.substr(4, 2)))
-        .otherwise(zone)
-    )
-    canonical = F.concat(
-        day,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."),
-        F.rpad(fraction, 6, "0"),
-        offset,
-    )
-    return F.when(
-        t.rlike(DATE_SHAPE), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
+    after_seconds = F.substring(t, 20, 64)
+    has_zone = F.translate(after_seconds, "0123456789.", "") != F.lit("")
+    canonical = (
+        F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00Z")))
+        .when(has_zone, t)
+        .otherwise(F.concat(t, F.lit("Z")))
     )
+    return F.when(t.rlike(DATE_SHAPE), canonical.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -601,3 +601,61 @@ def top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of review text length."""
     return profiling.content_length_quantiles(tables.read_review_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_ingest_reviews(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load review_rows as a stream of files, each delivered file as its own load."""
+    from custos.streaming.jobs import stream_ingest
+
+    return stream_ingest(
+        spark,
+        tables.table_path(data_dir, "review_rows"),
+        read_rules(spark, data_dir),
+        work_dir or new_run_dir(spark, "stream-ingest"),
+        read_policy(spark, data_dir),
+    )
+
+
+def stream_keep_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge review_rows, as it streams in, into the table of current reviews."""
+    from custos.streaming.jobs import stream_current
+
+    return stream_current(
+        spark,
+        tables.table_path(data_dir, "review_rows"),
+        read_rules(spark, data_dir),
+        work_dir or new_run_dir(spark, "stream-current"),
+    )
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-file rule-failure counts kept current as review_rows streams in."""
+    from custos.streaming.jobs import stream_rule_counts
+
+    return stream_rule_counts(
+        spark,
+        tables.table_path(data_dir, "review_rows"),
+        read_rules(spark, data_dir),
+        work_dir or new_run_dir(spark, "stream-quality"),
+    )
+
+
+def stream_serve_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Answer lookup_requests as they stream in, against the ingested table."""
+    from custos.streaming.jobs import stream_requests
+
+    policy = read_policy(spark, data_dir)
+    run = run_ingest(spark, data_dir)
+    path = tables.table_path(data_dir, "lookup_requests")
+    schema = spark.read.parquet(path).schema
+    return stream_requests(
+        spark,
+        path,
+        schema,
+        read_store(spark, run.table_root),
+        policy,
+        work_dir or new_run_dir(spark, "stream-requests"),
+    )

@@ -98,13 +98,17 @@ def load_file(
     out = file_rows(rows, rules, run_ts).observe(written, F.count(F.lit(1)).alias("rows"))
     write_days(out, table_root, policy)
     stored = int(written.get.get("rows") or 0)
-    spark = rows.sparkSession
+    log_load(rows.sparkSession, table_root, DeliveredFile(batch_id, as_utc(run_ts)), stored)
+    return stored
+
+
+def log_load(spark: SparkSession, table_root: str, file: DeliveredFile, stored: int) -> None:
+    """Append one load to the table's ``_loads`` side table."""
     log = spark.createDataFrame(
-        [(batch_id, as_utc(run_ts), utc_day(run_ts), stored)],
+        [(file.batch_id, file.received_at, file.day, stored)],
         "batch_id bigint, received_at timestamp, ingestion_date date, stored_rows bigint",
     )
     log.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/{LOADS_TABLE}")
-    return stored
 
 
 def backfill(

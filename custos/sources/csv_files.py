@@ -55,7 +55,7 @@ def raw_header_schema(headers: Sequence[str] = tuple(RAW_HEADERS)) -> StructType
 def read_header(spark: SparkSession, path: str) -> tuple[str | None, ...]:
     """The header record of one CSV file, read without reading its data."""
     first = (
-        spark.read.options(**{**READ_OPTIONS, "header": "false"})
+        spark.read.options(**{**READ_OPTIONS, "header": "false", "mode": "PERMISSIVE"})
         .schema(StructType([StructField(f"_c{i}", StringType()) for i in range(64)]))
         .csv(path)
         .limit(1)
@@ -130,3 +130,37 @@ def exported_files(spark: SparkSession, target: str) -> list[str]:
 def with_source_file(df: DataFrame) -> DataFrame:
     """Add the path of the file each row was read from."""
     return df.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def read_delivery(
+    spark: SparkSession, root: str, manifest: DataFrame, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """Read delivered review files below ``root`` into raw review rows.
+
+    Files lie in one folder per delivered file, ``batch_id=<id>``; the
+    manifest (``batch_id``, ``received_at``, one row per file) adds the time
+    each file arrived. ``paths`` restricts the read to accepted files.
+    """
+    files = list(paths) if paths is not None else [root]
+    rows = read_raw_csv(spark, files, base_path=root)
+    return rows.join(manifest.select("batch_id", "received_at"), "batch_id", "left").select(
+        *RAW_HEADERS.values(), "batch_id", "received_at"
+    )
+
+
+def check_headers(
+    spark: SparkSession,
+    paths: Sequence[str],
+    headers: Sequence[str] = tuple(RAW_HEADERS),
+    parallelism: int = 8,
+) -> dict[str, bool]:
+    """Whether each file's header equals the expected names, in order, exactly.
+
+    Only the first record of each file is read. The checks are independent
+    small jobs, so they are submitted concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(lambda p: header_matches(spark, p, headers), paths))
+    return dict(zip(paths, results))

@@ -14,8 +14,13 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared folder, ``spark.checkpoint.dir``."""
+    """The session's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder."""
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            value = None
     if not value:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder on storage "

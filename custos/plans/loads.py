@@ -28,7 +28,7 @@ from custos.operators.rules import RuleSet, apply_rules
 from custos.operators.standardize import standardize
 from custos.plans.ingest import as_utc, utc_day
 from custos.schema import BATCH_ID, INGESTION_DATE, RAW_SCHEMA, RECEIVED_AT, STORED_COLUMNS
-from custos.sources.store import read_store, write_days
+from custos.sources.store import read_store, write_days, write_tags
 
 LOADS_TABLE = "_loads"
 
@@ -88,24 +88,33 @@ def load_file(
     run_ts: datetime,
     policy: Policy | None = None,
     batch_id: int | None = None,
+    log: bool = True,
 ) -> int:
     """Run one load of one file; returns the number of rows it stored.
 
     The load is recorded in the table's ``_loads`` side table, so later jobs
-    can tell which file each day holds.
+    can tell which file each day holds; ``log=False`` leaves that to the caller.
     """
     written = Observation(f"custos_load_{batch_id}")
     out = file_rows(rows, rules, run_ts).observe(written, F.count(F.lit(1)).alias("rows"))
     write_days(out, table_root, policy)
     stored = int(written.get.get("rows") or 0)
-    log_load(rows.sparkSession, table_root, DeliveredFile(batch_id, as_utc(run_ts)), stored)
+    if log:
+        log_loads(rows.sparkSession, table_root, [(DeliveredFile(batch_id, as_utc(run_ts)), stored)])
     return stored
 
 
 def log_load(spark: SparkSession, table_root: str, file: DeliveredFile, stored: int) -> None:
     """Append one load to the table's ``_loads`` side table."""
+    log_loads(spark, table_root, [(file, stored)])
+
+
+def log_loads(
+    spark: SparkSession, table_root: str, done: list[tuple[DeliveredFile, int]]
+) -> None:
+    """Append loads to the table's ``_loads`` side table, one row per load."""
     log = spark.createDataFrame(
-        [(file.batch_id, file.received_at, file.day, stored)],
+        [(f.batch_id, f.received_at, f.day, stored) for f, stored in done],
         "batch_id bigint, received_at timestamp, ingestion_date date, stored_rows bigint",
     )
     log.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/{LOADS_TABLE}")
@@ -126,7 +135,11 @@ def backfill(
     done = []
     for f in files:
         rows = read_landed_file(spark, landing_root, f.batch_id)
-        done.append((f, load_file(rows, rules, table_root, f.received_at, policy, f.batch_id)))
+        done.append((f, load_file(rows, rules, table_root, f.received_at, None, f.batch_id, log=False)))
+    if done:
+        log_loads(spark, table_root, done)
+    if policy is not None and any(stored for _, stored in done):
+        write_tags(spark, table_root, policy, STORED_COLUMNS)
     return done
 
 

@@ -322,3 +322,15 @@ def quality_by_batch(
         ]
     )
     return sums.select(batch, F.inline(entries), "batch_rows")
+
+
+def rejection_summary(
+    df: DataFrame, rules: RuleSet, batch: str = "batch_id", run_day: Column | None = None
+) -> DataFrame:
+    """Rejected rows per delivered file and combination of failed rules.
+
+    Unlike the quarantine it holds no personal data, so it can go back to
+    the sender: one line per defect pattern per file, with its row count.
+    """
+    flagged = quarantine_rejects(df, rules, run_day)
+    return flagged.groupBy(batch, FAILED_RULES).agg(F.count(F.lit(1)).alias("row_count"))

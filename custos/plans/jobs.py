@@ -458,6 +458,12 @@ def rejected_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_ops.quarantine_rejects(tables.read_review_rows(spark, data_dir), rules)
 
 
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw rows per file and failed-rule combination, without personal data."""
+    rules = read_rules(spark, data_dir).validate()
+    return rule_ops.rejection_summary(tables.read_review_rows(spark, data_dir), rules)
+
+
 def rule_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declared rule, the number of raw rows failing it."""
     rules = read_rules(spark, data_dir).validate()

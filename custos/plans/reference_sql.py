@@ -440,3 +440,9 @@ SELECT 'left_only' AS side, {TEXT} FROM (SELECT * FROM l EXCEPT SELECT * FROM r)
 UNION ALL
 SELECT 'right_only' AS side, {TEXT} FROM (SELECT * FROM r EXCEPT SELECT * FROM l)
 """
+
+REJECTION_SUMMARY = (
+    f"WITH {_PARSED}, {_RULES}, {_flags('_received_day')} "
+    f"SELECT batch_id, {_FAILED_NAMES} AS failed_rules, count(*) AS row_count "
+    f"FROM flags CROSS JOIN rules WHERE NOT ({_ALL_RULES_PASS}) GROUP BY ALL"
+)

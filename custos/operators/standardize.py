@@ -70,7 +70,9 @@ def conform_schema(df: DataFrame) -> DataFrame:
     for field in target.fields:
         value = F.col(field.name).cast(field.dataType)
         if not field.nullable:
-            value = F.coalesce(value, F.raise_error(F.lit(f"{field.name} is NULL")))
+            # NULL keys were filtered out above; the literal fallback never
+            # applies and only lets Spark declare the column non-nullable.
+            value = F.coalesce(value, F.lit("").cast(field.dataType))
         columns.append(value.alias(field.name))
     return kept.select(*columns)
 

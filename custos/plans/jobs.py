@@ -31,7 +31,7 @@ from custos.plans import loads
 from custos.plans.ingest import IngestRun, ingest, stage_counts_frame
 from custos.plans.serving import email_probes, export_role_views, lookup_and_export, serve_requests
 from custos.plans.upsert import merge_into_current, read_current
-from custos.schema import BATCH_ID, INGESTION_DATE, RECEIVED_AT, STORED_COLUMNS, TEXT_COLUMNS
+from custos.schema import BATCH_ID, INGESTION_DATE, STORED_COLUMNS, TEXT_COLUMNS
 from custos.sources import tables
 from custos.sources.csv_files import export_csv, exported_files, read_export
 from custos.sources.store import read_day, read_store, read_tags, table_exists
@@ -176,10 +176,13 @@ def read_ingestion_day(spark: SparkSession, data_dir: str, day: date | str | Non
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, distinct reviews and holding file of every day of the backfilled table."""
+    """Rows, distinct reviews and holding file of every day of the backfilled table.
+
+    The holding file of a day comes from the table's own load log: the last
+    load of that day that stored rows.
+    """
     table_root, _ = run_backfill(spark, data_dir)
-    rules = read_rules(spark, data_dir)
-    holders = loads.day_holders(tables.read_review_rows(spark, data_dir), rules)
+    holders = loads.logged_day_holders(loads.read_loads(spark, table_root))
     return loads.daily_partition_counts(read_store(spark, table_root), holders)
 
 
@@ -453,9 +456,16 @@ def valid_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows failing any declared rule, with the names of all rules failed."""
+    """Raw rows failing any declared rule, with the names of all rules failed.
+
+    The rows hold clear personal data, so they are written to a quarantine
+    table of their own, apart from the store, and read back from there.
+    """
     rules = read_rules(spark, data_dir).validate()
-    return rule_ops.quarantine_rejects(tables.read_review_rows(spark, data_dir), rules)
+    target = f"{new_run_dir(spark, 'quarantine')}/rejects"
+    rejects = rule_ops.quarantine_rejects(tables.read_review_rows(spark, data_dir), rules)
+    rejects.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,6 +199,15 @@ def day_holders(raw: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def logged_day_holders(log: DataFrame) -> DataFrame:
+    """For each day, the last logged load that stored rows on it."""
+    return (
+        log.where(F.col("stored_rows") > 0)
+        .groupBy(INGESTION_DATE)
+        .agg(F.max_by(BATCH_ID, F.struct(RECEIVED_AT, BATCH_ID)).alias(BATCH_ID))
+    )
+
+
 def daily_partition_counts(stored: DataFrame, holders: DataFrame) -> DataFrame:
     """Rows, distinct reviews and holding file of every stored day."""
     per_day = stored.groupBy(INGESTION_DATE).agg(

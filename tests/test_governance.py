@@ -82,3 +82,12 @@ def test_account_directory_masks_before_distinct(spark, policy):
     df = standardize(raw_frame(spark, rows))
     assert account_directory(df, policy, "analytics").count() == 1
     assert account_directory(df, policy, "legal").count() == 2
+
+
+def test_conformed_rows_declare_a_non_null_key(spark):
+    from custos.operators.standardize import conform_schema
+
+    df = conform_schema(standardize(raw_frame(spark, [raw_row(), raw_row(review_id=None)])))
+    assert df.columns == list(STORED_COLUMNS)
+    assert [f.nullable for f in df.schema.fields][:2] == [False, True]
+    assert df.count() == 1

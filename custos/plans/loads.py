@@ -15,6 +15,7 @@ and partition pruning skips every other file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -126,16 +127,32 @@ def backfill(
     table_root: str,
     landing_root: str,
     policy: Policy | None = None,
+    concurrent_days: int = 8,
 ) -> list[tuple[DeliveredFile, int]]:
-    """Replay every delivered file as its own load, in arrival order."""
+    """Replay every delivered file as its own load, in arrival order.
+
+    A load replaces only its own day, so loads of different days commute:
+    the files of one day are loaded one after another in arrival order,
+    while different days are loaded concurrently as independent Spark jobs.
+    """
     rules.validate()
     spark = raw.sparkSession
     files = delivered_files(raw)
     land_by_file(raw, landing_root)
-    done = []
+    by_day: dict[date, list[DeliveredFile]] = {}
     for f in files:
-        rows = read_landed_file(spark, landing_root, f.batch_id)
-        done.append((f, load_file(rows, rules, table_root, f.received_at, None, f.batch_id, log=False)))
+        by_day.setdefault(f.day, []).append(f)
+
+    def load_day(day_files: list[DeliveredFile]) -> list[tuple[DeliveredFile, int]]:
+        out = []
+        for f in day_files:
+            rows = read_landed_file(spark, landing_root, f.batch_id)
+            out.append((f, load_file(rows, rules, table_root, f.received_at, None, f.batch_id, log=False)))
+        return out
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_days)) as pool:
+        results = [d for chunk in pool.map(load_day, by_day.values()) for d in chunk]
+    done = sorted(results, key=lambda d: (d[0].received_at, d[0].batch_id))
     if done:
         log_loads(spark, table_root, done)
     if policy is not None and any(stored for _, stored in done):

@@ -90,16 +90,18 @@ def export_sizes(stored: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_reviewers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reviewers per business with HyperLogLog++.
-
-    The sketch keeps a fixed-size state per business, so memory does not grow
-    with the number of reviewers and partial sketches merge after the shuffle.
-    At the default relative standard deviation of 1%, estimates stay within
-    5% of the exact count with very high probability; small sets are exact.
+def approx_distinct_reviewers(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct reviewers per business with an HLL sketch.
+
+    Spark's DataSketches HLL keeps a bounded state per business (at most
+    about 2^lg_config_k bytes) whose partial sketches merge after the
+    shuffle. Small groups are held as exact lists of hashed values, so their
+    counts are exact in practice; large groups have a relative standard
+    error of about 0.8% at the default size, so estimates stay well within 5%.
     """
+    sketch = F.hll_sketch_agg(F.col("reviewer_id"), lg_config_k)
     return raw.groupBy("business_id").agg(
-        F.approx_count_distinct("reviewer_id", rsd).cast("double").alias("reviewers")
+        F.hll_sketch_estimate(sketch).cast("double").alias("reviewers")
     )
 
 

@@ -446,3 +446,10 @@ REJECTION_SUMMARY = (
     f"SELECT batch_id, {_FAILED_NAMES} AS failed_rules, count(*) AS row_count "
     f"FROM flags CROSS JOIN rules WHERE NOT ({_ALL_RULES_PASS}) GROUP BY ALL"
 )
+
+STORED_COLUMN_TAGS = "WITH cols(col_position, column_name) AS (VALUES " + ", ".join(
+    f"({i + 1}, '{c}')" for i, c in enumerate(STORED.split(", "))
+) + """)
+SELECT c.col_position, c.column_name, t.tag
+FROM cols c LEFT JOIN column_tags t ON lower(t.column_name) = lower(c.column_name)
+"""

@@ -40,6 +40,30 @@ def read_as_typed(column: str, value: Column | None = None) -> Column:
     return reader(source) if reader else source
 
 
+def stamp_load_time(df: DataFrame, load_time: Column) -> DataFrame:
+    """Append ``last_updated``: the load time, one value for the whole run."""
+    return df.withColumn(LAST_UPDATED, load_time.cast("timestamp"))
+
+
+def cast_rating(df: DataFrame) -> DataFrame:
+    """Rating text to int in place, when the column exists."""
+    if "review_rating" not in df.columns:
+        return df
+    return df.withColumn("review_rating", parse_rating(F.col("review_rating")))
+
+
+def parse_dates(df: DataFrame) -> DataFrame:
+    """Review date text to a UTC instant in place, when the column exists."""
+    if "review_date" not in df.columns:
+        return df
+    return df.withColumn("review_date", parse_review_date(F.col("review_date")))
+
+
+def derive_ingestion_date(df: DataFrame, source: str = LAST_UPDATED) -> DataFrame:
+    """Set ``ingestion_date`` to the UTC day of the load time, replacing any such column."""
+    return df.withColumn(INGESTION_DATE, utc_date(F.col(source)))
+
+
 def standardize(df: DataFrame, load_time: Column | None = None) -> DataFrame:
     """Typed review rows, one per input row.
 

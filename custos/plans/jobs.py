@@ -26,6 +26,7 @@ from custos.operators.governance import Policy, governed_view, granted_columns,
 from custos.operators.latest import keep_latest
 from custos.operators.rules import RuleSet
 from custos.operators.setops import table_diff
+from custos.operators import standardize as shaping
 from custos.operators.standardize import conform_schema, standardize
 from custos.plans import loads
 from custos.plans.ingest import IngestRun, ingest, stage_counts_frame
@@ -675,3 +676,102 @@ def stream_serve_requests(spark: SparkSession, data_dir: str, work_dir: str | No
         policy,
         work_dir or new_run_dir(spark, "stream-requests"),
     )
+
+
+# ---------------------------------------------------------------- single operators over whole tables
+
+
+def stamped_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with the run's load time appended as last_updated."""
+    return shaping.stamp_load_time(tables.read_review_rows(spark, data_dir), F.lit(RUN_TS))
+
+
+def rating_as_integer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with the rating read as an integer."""
+    return shaping.cast_rating(tables.read_review_rows(spark, data_dir))
+
+
+def date_as_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with the review date read as a UTC instant."""
+    return shaping.parse_dates(tables.read_review_rows(spark, data_dir))
+
+
+def with_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows stamped with their file's arrival and the UTC day of it."""
+    raw = tables.read_review_rows(spark, data_dir)
+    stamped = shaping.stamp_load_time(raw, F.col("received_at"))
+    return shaping.derive_ingestion_date(stamped)
+
+
+def write_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a day-partitioned table of every standardized row; read it back."""
+    from custos.sources.store import write_days
+
+    root = f"{new_run_dir(spark, 'days')}/table"
+    write_days(standardized(spark, data_dir).select(*STORED_COLUMNS), root, read_policy(spark, data_dir))
+    return read_store(spark, root)
+
+
+def replace_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every standardized row by day, then replace the latest file's day with that file alone."""
+    from custos.sources.store import write_days
+
+    root = f"{new_run_dir(spark, 'days')}/table"
+    typed = standardized(spark, data_dir)
+    write_days(typed.select(*STORED_COLUMNS), root)
+    last = loads.delivered_files(tables.read_review_rows(spark, data_dir))[-1]
+    write_days(typed.where(F.col(BATCH_ID) == F.lit(last.batch_id)).select(*STORED_COLUMNS), root)
+    return read_store(spark, root)
+
+
+def hashed_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's email address as an unsalted SHA-256 hash."""
+    from custos.functions.masks import mask_hash
+
+    raw = tables.read_review_rows(spark, data_dir)
+    return raw.select("review_id", mask_hash("email_address").alias("email_address"))
+
+
+def masked_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's IP address with its last group hidden, other values redacted."""
+    from custos.functions.masks import mask_ip
+
+    raw = tables.read_review_rows(spark, data_dir)
+    return raw.select("review_id", mask_ip("review_ip_address").alias("review_ip_address"))
+
+
+def redacted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's reviewer and business names redacted."""
+    from custos.functions.masks import mask_redact
+
+    raw = tables.read_review_rows(spark, data_dir)
+    return raw.select(
+        "review_id",
+        mask_redact("reviewer_name").alias("reviewer_name"),
+        mask_redact("business_name").alias("business_name"),
+    )
+
+
+def masked_by_tag(spark: SparkSession, data_dir: str, role: str = "data_science") -> DataFrame:
+    """Standardized rows with each column masked by its tag for the role."""
+    policy = read_policy(spark, data_dir)
+    return governed_view(standardized(spark, data_dir).select(*STORED_COLUMNS), policy, role)
+
+
+def role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every role and maskable column, whether the role's grants lift the mask."""
+    policy = read_policy(spark, data_dir)
+    return (
+        policy_matrix(spark, policy)
+        .where(F.col("mask").isNotNull())
+        .select("role", "column_name", "tag", (F.col("shown") == "clear").alias("clear"))
+    )
+
+
+def rows_with_bad_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows failing any declared regular-expression rule."""
+    rules = read_rules(spark, data_dir).validate()
+    shaped = RuleSet(tuple(r for r in rules.rules if r.kind == "regex"))
+    return rule_ops.quarantine_rejects(tables.read_review_rows(spark, data_dir), shaped).drop(
+        rule_ops.FAILED_RULES
+    )

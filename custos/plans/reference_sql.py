@@ -453,3 +453,51 @@ STORED_COLUMN_TAGS = "WITH cols(col_position, column_name) AS (VALUES " + ", ".j
 SELECT c.col_position, c.column_name, t.tag
 FROM cols c LEFT JOIN column_tags t ON lower(t.column_name) = lower(c.column_name)
 """
+
+STAMPED_REVIEWS = f"SELECT {RAW}, {_RUN_TS} AS last_updated FROM review_rows"
+
+RATING_AS_INTEGER = (
+    f"WITH {_PARSED} SELECT review_id, reviewer_name, review_title, _rating AS review_rating, "
+    f"review_content, review_ip_address, business_id, business_name, reviewer_id, email_address, "
+    f"reviewer_country, review_date, batch_id, received_at FROM parsed"
+)
+
+DATE_AS_TIMESTAMP = (
+    f"WITH {_PARSED} SELECT review_id, reviewer_name, review_title, review_rating, "
+    f"review_content, review_ip_address, business_id, business_name, reviewer_id, email_address, "
+    f"reviewer_country, _date AS review_date, batch_id, received_at FROM parsed"
+)
+
+WITH_INGESTION_DAY = (
+    f"SELECT {RAW}, received_at AS last_updated, {_utc_date('received_at')} AS ingestion_date FROM review_rows"
+)
+
+DAY_TABLE = f"{_STANDARDIZED} SELECT {STORED} FROM std"
+
+LATEST_DAY_REPLACED = f"""{_STANDARDIZED},
+last_file AS (SELECT batch_id, ingestion_date FROM std ORDER BY last_updated DESC, batch_id DESC LIMIT 1)
+SELECT {STORED} FROM std WHERE ingestion_date <> (SELECT ingestion_date FROM last_file)
+UNION ALL
+SELECT {STORED} FROM std WHERE batch_id = (SELECT batch_id FROM last_file)"""
+
+HASHED_EMAILS = "SELECT review_id, sha256(email_address) AS email_address FROM review_rows"
+
+MASKED_ADDRESSES = (
+    "SELECT review_id, CASE WHEN regexp_full_match(review_ip_address, '[0-9]{1,3}(\\.[0-9]{1,3}){3}') "
+    "THEN regexp_replace(review_ip_address, '[0-9]{1,3}$', '***') "
+    "WHEN review_ip_address IS NOT NULL THEN '[REDACTED]' END AS review_ip_address FROM review_rows"
+)
+
+REDACTED_NAMES = (
+    "SELECT review_id, '[REDACTED]' AS reviewer_name, '[REDACTED]' AS business_name FROM review_rows"
+)
+
+MASKED_BY_TAG_DATA_SCIENCE = f"{_STANDARDIZED} SELECT {_masked('data_science')} FROM std"
+
+ROLE_GRANTS = """
+SELECT r.role, t.column_name, t.tag,
+  EXISTS (SELECT 1 FROM access_grants g WHERE g.role = r.role AND g.granted = t.tag) AS clear
+FROM (SELECT DISTINCT role FROM access_grants) r, column_tags t JOIN tag_masks m ON m.tag = t.tag
+"""
+
+BAD_SHAPE_ROWS = _expect("f_email OR f_ip")

@@ -9,5 +9,3 @@ Every operator is a ``DataFrame -> DataFrame`` function or a ``Column``
 builder made of Spark's built-in expressions, so plans stay inside Catalyst
 and whole-stage code generation and run the same on one machine or a cluster.
 """
-
-__all__ = ["schema"]

@@ -193,8 +193,3 @@ def with_tags(df: DataFrame, policy: Policy) -> DataFrame:
         tag = policy.tag_of(c)
         out.append(F.col(c).alias(c, metadata={TAG_KEY: tag}) if tag else F.col(c))
     return df.select(*out)
-
-
-def column_tags(policy: Policy, columns: Sequence[str]) -> list[tuple[int, str, str | None]]:
-    """(position, name, tag) for each column, positions counted from 1."""
-    return [(i + 1, c, policy.tag_of(c)) for i, c in enumerate(columns)]

@@ -15,7 +15,6 @@ from custos.schema import (
     LAST_UPDATED,
     RAW_HEADERS,
     RECEIVED_AT,
-    STORED_COLUMNS,
     TEXT_COLUMNS,
     stored_schema,
 )
@@ -99,8 +98,3 @@ def conform_schema(df: DataFrame) -> DataFrame:
             value = F.coalesce(value, F.lit("").cast(field.dataType))
         columns.append(value.alias(field.name))
     return kept.select(*columns)
-
-
-def stored_rows(df: DataFrame) -> DataFrame:
-    """The fourteen stored columns of standardized rows, batch_id dropped."""
-    return df.select(*STORED_COLUMNS)

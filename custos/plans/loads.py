@@ -29,7 +29,7 @@ from custos.operators.rules import RuleSet, apply_rules
 from custos.operators.standardize import standardize
 from custos.plans.ingest import as_utc, utc_day
 from custos.schema import BATCH_ID, INGESTION_DATE, RAW_SCHEMA, RECEIVED_AT, STORED_COLUMNS
-from custos.sources.store import read_store, write_days, write_tags
+from custos.sources.store import write_days, write_tags
 
 LOADS_TABLE = "_loads"
 
@@ -234,7 +234,3 @@ def daily_partition_counts(stored: DataFrame, holders: DataFrame) -> DataFrame:
     return per_day.join(holders, INGESTION_DATE, "left").select(
         INGESTION_DATE, "row_count", "reviews", BATCH_ID
     )
-
-
-def read_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_store(spark, table_root)

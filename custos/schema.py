@@ -68,10 +68,3 @@ def stored_schema(key_nullable: bool = True) -> StructType:
             for c in STORED_COLUMNS
         ]
     )
-
-
-def standardized_schema() -> StructType:
-    """Schema of standardized rows: the stored columns plus the file's batch id."""
-    return StructType(
-        [StructField(c, _TYPED.get(c, StringType()), True) for c in STANDARDIZED_COLUMNS]
-    )

@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from custos.schema import RAW_HEADERS, stored_schema
@@ -127,11 +126,6 @@ def exported_files(spark: SparkSession, target: str) -> list[str]:
     return [f for f in list_files(spark, target) if f.endswith(".csv")]
 
 
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Add the path of the file each row was read from."""
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
-
-
 def read_delivery(
     spark: SparkSession, root: str, manifest: DataFrame, paths: Sequence[str] | None = None
 ) -> DataFrame:

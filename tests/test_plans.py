@@ -35,7 +35,7 @@ def test_keep_latest_limits_rows_before_the_shuffle(spark, small_dir):
 
 def test_row_rules_need_no_shuffle(spark, small_dir):
     rules = RuleSet.from_frame(tables.read_table(spark, small_dir, "quality_rules"))
-    raw = tables.read_review_rows(spark, small_dir)
+    raw = tables.read_table(spark, small_dir, "review_rows")
     plan = plan_text(flag_failures(raw, rules.row_rules()), "simple")
     assert "Exchange" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
@@ -46,3 +46,9 @@ def test_report_is_one_aggregate_per_key_rule(spark, small_dir):
     plan = plan_text(quality_report(tables.read_review_rows(spark, small_dir), rules), "simple")
     assert "BatchEvalPython" not in plan
     assert plan.count("HashAggregate") <= 6
+
+
+def test_small_input_is_spread_and_large_input_is_not(spark, small_dir):
+    raw = tables.read_table(spark, small_dir, "review_rows")
+    assert "RoundRobinPartitioning" in plan_text(tables.spread(raw, slots=4), "simple")
+    assert tables.spread(raw, slots=1) is raw

@@ -200,16 +200,24 @@ def replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every file, in arrival order, into the table of current reviews."""
+def upsert_current_reviews(
+    spark: SparkSession, data_dir: str, max_rows_per_merge: int = 1_000_000
+) -> DataFrame:
+    """Merge every delivered file, in arrival order, into the table of current reviews.
+
+    Each merge takes the valid rows of consecutive files up to a row budget
+    (micro-batching, as a stream would); a file larger than the budget is
+    merged alone, and ``max_rows_per_merge=1`` merges strictly file by file.
+    Merges are order-free, so the grouping does not change the table.
+    """
     rules = read_rules(spark, data_dir).validate()
     raw = tables.read_review_rows(spark, data_dir)
     files = loads.delivered_files(raw)
     run_dir = new_run_dir(spark, "current")
     landing, root = f"{run_dir}/landing", f"{run_dir}/table"
     loads.land_by_file(raw, landing)
-    for i, f in enumerate(files):
-        rows = loads.read_landed_file(spark, landing, f.batch_id)
+    for i, group in enumerate(loads.merge_groups(files, max_rows_per_merge)):
+        rows = loads.read_landed_files(spark, landing, [f.batch_id for f in group])
         valid = rule_ops.apply_rules(rows, rules.row_rules())
         merge_into_current(standardize(valid), root, f"{run_dir}/staging/{i}")
     return read_current(spark, root)

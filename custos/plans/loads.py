@@ -38,6 +38,7 @@ LOADS_TABLE = "_loads"
 class DeliveredFile:
     batch_id: int
     received_at: datetime
+    rows: int = 0
 
     @property
     def day(self) -> date:
@@ -52,13 +53,31 @@ def delivered_files(raw: DataFrame) -> list[DeliveredFile]:
     """
     rows = (
         raw.groupBy(BATCH_ID)
-        .agg(F.min(RECEIVED_AT).alias(RECEIVED_AT))
+        .agg(F.min(RECEIVED_AT).alias(RECEIVED_AT), F.count(F.lit(1)).alias("rows"))
         .collect()
     )
-    files = [DeliveredFile(r[BATCH_ID], as_utc(r[RECEIVED_AT])) for r in rows]
+    files = [DeliveredFile(r[BATCH_ID], as_utc(r[RECEIVED_AT]), r["rows"]) for r in rows]
     return sorted(files, key=lambda f: (f.received_at, f.batch_id))
 
 
+def merge_groups(files: list[DeliveredFile], max_rows: int) -> list[list[DeliveredFile]]:
+    """Consecutive files grouped so that each group holds at most ``max_rows`` rows.
+
+    A file larger than the budget forms a group of its own; a budget of 1
+    gives one group per file.
+    """
+    groups: list[list[DeliveredFile]] = []
+    size = 0
+    for f in files:
+        if groups and size + f.rows <= max_rows:
+            groups[-1].append(f)
+            size += f.rows
+        else:
+            groups.append([f])
+            size = f.rows
+    return groups
+
+
 def land_by_file(raw: DataFrame, landing_root: str) -> None:
     """Lay out raw rows as a landing table with one partition per file."""
     raw.write.mode("overwrite").partitionBy(BATCH_ID).parquet(landing_root)
@@ -66,10 +85,15 @@ def land_by_file(raw: DataFrame, landing_root: str) -> None:
 
 def read_landed_file(spark: SparkSession, landing_root: str, batch_id: int) -> DataFrame:
     """The rows of one landed file; the partition filter prunes all others."""
+    return read_landed_files(spark, landing_root, [batch_id])
+
+
+def read_landed_files(spark: SparkSession, landing_root: str, batch_ids: list[int]) -> DataFrame:
+    """The rows of some landed files; the partition filter prunes all others."""
     return (
         spark.read.schema(RAW_SCHEMA)
         .parquet(landing_root)
-        .where(F.col(BATCH_ID) == F.lit(batch_id))
+        .where(F.col(BATCH_ID).isin(*batch_ids))
         .select(*RAW_SCHEMA.names)
     )
 

@@ -108,3 +108,17 @@ def test_merges_in_any_order_equal_all_at_once(spark, rules, small_dir, scratch)
         assert rows_of(read_current(spark, root)) == expected
     merge_into_current(valid, f"{scratch}/forward", f"{scratch}/again", 8)
     assert rows_of(read_current(spark, f"{scratch}/forward")) == expected
+
+
+def test_merge_groups_respect_the_row_budget():
+    files = [loads.DeliveredFile(i, T1, rows) for i, rows in enumerate([5, 5, 20, 1, 1])]
+    groups = [[f.batch_id for f in g] for g in loads.merge_groups(files, 10)]
+    assert groups == [[0, 1], [2], [3, 4]]
+    assert [[f.batch_id for f in g] for g in loads.merge_groups(files, 1)] == [[0], [1], [2], [3], [4]]
+
+
+def test_upsert_file_by_file_equals_grouped(spark, small_dir):
+    from custos.plans import jobs
+
+    grouped = rows_of(jobs.upsert_current_reviews(spark, small_dir))
+    assert rows_of(jobs.upsert_current_reviews(spark, small_dir, max_rows_per_merge=1)) == grouped

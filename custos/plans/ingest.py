@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from custos.operators.governance import Policy, governed_view
 from custos.operators.latest import keep_latest
-from custos.operators.rules import FAILED_RULES, RuleSet, flag_failures
+from custos.operators.rules import FAILED_RULES, RuleSet, apply_rules, flag_failures
 from custos.operators.standardize import standardize
 from custos.schema import INGESTION_DATE, STORED_COLUMNS
 from custos.sources.csv_files import export_csv
@@ -91,10 +91,11 @@ def ingest(
         )
         if quarantine_root is not None:
             flagged.where(F.size(FAILED_RULES) > 0).write.mode("overwrite").parquet(quarantine_root)
-            valid = flag_failures(raw, rules.row_rules(), run_day=F.lit(day))
+            # Row rules need no shuffle, so the store job checks them again
+            # as one conjunction instead of reading the flagged rows back.
+            valid = apply_rules(raw, rules.row_rules(), run_day=F.lit(day))
         else:
-            valid = flagged
-        valid = valid.where(F.size(FAILED_RULES) == 0).drop(FAILED_RULES)
+            valid = flagged.where(F.size(FAILED_RULES) == 0).drop(FAILED_RULES)
     else:
         valid = raw.observe(
             arrived, F.count(F.lit(1)).alias("read"), F.count(F.lit(1)).alias("valid")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custos.schema import RAW_COLUMNS
+from custos.schema import RAW_COLUMNS, RAW_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,8 +39,13 @@ def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
 
 
 def read_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered review lines: twelve text columns plus batch_id and received_at."""
-    return spread(read_table(spark, data_dir, "review_rows").select(*RAW_COLUMNS))
+    """Delivered review lines: twelve text columns plus batch_id and received_at.
+
+    Read with the fixed raw schema, never inferred, so a delivery with an
+    unexpected column type fails at the scan instead of deep inside a job.
+    """
+    raw = spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "review_rows"))
+    return spread(raw.select(*RAW_COLUMNS))
 
 
 def read_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:

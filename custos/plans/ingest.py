@@ -90,7 +90,7 @@ def ingest(
             F.count_if(F.size(FAILED_RULES) == 0).alias("valid"),
         )
         if quarantine_root is not None:
-            flagged.where(F.size(FAILED_RULES) > 0).write.mode("overwrite").parquet(quarantine_root)
+            flagged.where(F.size(FAILED_RULES) > 0).write.mode("errorifexists").parquet(quarantine_root)
             # Row rules need no shuffle, so the store job checks them again
             # as one conjunction instead of reading the flagged rows back.
             valid = apply_rules(raw, rules.row_rules(), run_day=F.lit(day))

@@ -276,6 +276,7 @@ def csv_export_single(spark: SparkSession, data_dir: str, role: str = DEFAULT_RO
         target,
         single_file=True,
         table_root=run.table_root,
+        replace=True,
     )
     files = exported_files(spark, target)
     if len(files) != 1:
@@ -294,6 +295,7 @@ def csv_export_parts(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROL
         target,
         single_file=False,
         table_root=run.table_root,
+        replace=True,
     )
     return read_export(spark, target)
 
@@ -473,7 +475,7 @@ def rejected_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_rules(spark, data_dir).validate()
     target = f"{new_run_dir(spark, 'quarantine')}/rejects"
     rejects = rule_ops.quarantine_rejects(tables.read_review_rows(spark, data_dir), rules)
-    rejects.write.mode("overwrite").parquet(target)
+    rejects.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

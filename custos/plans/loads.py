@@ -79,8 +79,8 @@ def merge_groups(files: list[DeliveredFile], max_rows: int) -> list[list[Deliver
 
 
 def land_by_file(raw: DataFrame, landing_root: str) -> None:
-    """Lay out raw rows as a landing table with one partition per file."""
-    raw.write.mode("overwrite").partitionBy(BATCH_ID).parquet(landing_root)
+    """Lay out raw rows as a new landing table with one partition per file."""
+    raw.write.mode("errorifexists").partitionBy(BATCH_ID).parquet(landing_root)
 
 
 def read_landed_file(spark: SparkSession, landing_root: str, batch_id: int) -> DataFrame:

@@ -97,22 +97,30 @@ def read_raw_csv(
     return df.withColumnsRenamed(dict(headers))
 
 
+def write_mode(replace: bool) -> str:
+    """Spark's save mode: replace an existing target only when asked to."""
+    return "overwrite" if replace else "errorifexists"
+
+
 def export_csv(
     df: DataFrame,
     target: str,
     single_file: bool = True,
     table_root: str | None = None,
+    replace: bool = False,
 ) -> str:
-    """Write rows as headered CSV into ``target``, replacing what it held.
+    """Write rows as headered CSV into ``target``.
 
     ``single_file`` gathers all rows into one task and so one file; otherwise
-    every task writes its own headered file. A target inside the table's
-    folder is refused: the CSV files would break reads of the table.
+    every task writes its own headered file. With ``replace`` the target
+    folder is emptied first; without it an existing target is an error. A
+    target inside the table's folder is refused: the CSV files would break
+    reads of the table.
     """
     if table_root is not None and is_inside(target, table_root):
         raise ValueError(f"refusing to export into the table folder {table_root!r}")
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+    out.write.mode(write_mode(replace)).options(**CSV_OPTIONS).csv(target)
     return target
 
 

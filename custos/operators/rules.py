@@ -153,6 +153,9 @@ def row_failure(rule: Rule, run_day: Column) -> Column:
     raise ValueError(f"{rule.name}: {rule.kind!r} is not a row rule")
 
 
+_SALT = "_custos_key_salt"
+
+
 def _key_count_name(keys: Sequence[str]) -> str:
     return "_custos_n_" + "_".join(keys)
 
@@ -163,11 +166,14 @@ def with_key_counts(
     """Add, for each key of the key rules, how often the row's key occurs in its scope.
 
     Counts come from a grouped aggregate, partially combined before the
-    shuffle, joined back on the key. Rows with a NULL key part get no count.
-    Adaptive execution broadcasts the counts when they turn out small and
-    splits a skewed key partition otherwise.
+    shuffle, joined back on the key. Rows with a NULL key part get no count;
+    they are given a salt made from a hash of the whole row, so that however
+    many there are they spread over all tasks of the join instead of landing
+    in the one partition NULL hashes to. Adaptive execution broadcasts the
+    counts when they turn out small and splits a skewed key partition otherwise.
     """
     done = set()
+    columns = df.columns
     for rule in rules.key_rules().rules:
         keys = rule.key_columns()
         if keys in done:
@@ -178,8 +184,15 @@ def with_key_counts(
         present = F.lit(True)
         for k in keys:
             present = present & F.col(k).isNotNull()
-        counts = df.where(present).groupBy(*on).agg(F.count(F.lit(1)).alias(name))
-        df = df.join(counts, on=on, how="left")
+        salt = F.when(present, F.lit(0)).otherwise(F.xxhash64(*[F.col(c) for c in columns]))
+        counts = (
+            df.where(present)
+            .groupBy(*on)
+            .agg(F.count(F.lit(1)).alias(name))
+            .withColumn(_SALT, F.lit(0).cast("long"))
+        )
+        df = df.withColumn(_SALT, salt.cast("long")).join(counts, on=[*on, _SALT], how="left")
+        df = df.drop(_SALT)
     return df
 
 

@@ -347,3 +347,31 @@ def rejection_summary(
     """
     flagged = quarantine_rejects(df, rules, run_day)
     return flagged.groupBy(batch, FAILED_RULES).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def quality_by_group(
+    df: DataFrame,
+    rules: RuleSet,
+    group: Sequence[str],
+    total_name: str = "group_rows",
+    run_day: Column | None = None,
+) -> DataFrame:
+    """Rule failures per group of rows (for example per sender), rules over the whole input.
+
+    Key rules count keys across the whole input, as ``apply_rules`` does; one
+    grouped aggregate then counts every rule's failures per group.
+    """
+    rules.validate()
+    counted = with_key_counts(df, rules)
+    pairs = failures(rules, run_day)
+    sums = counted.groupBy(*group).agg(
+        F.count(F.lit(1)).alias(total_name),
+        *[F.count_if(c).alias(f"_f{i}") for i, (_, c) in enumerate(pairs)],
+    )
+    entries = F.array(
+        *[
+            F.struct(F.lit(r.name).alias("rule_name"), F.col(f"_f{i}").alias("failed_rows"))
+            for i, (r, _) in enumerate(pairs)
+        ]
+    )
+    return sums.select(*group, F.inline(entries), total_name)

@@ -485,6 +485,20 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_ops.rejection_summary(tables.read_review_rows(spark, data_dir), rules)
 
 
+def rule_failures_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule failures per exporting system, to show which sender delivers bad rows.
+
+    Each raw row takes the sender of its file from the delivery manifest;
+    rows of files missing from the manifest form the NULL sender.
+    """
+    rules = read_rules(spark, data_dir).validate()
+    raw = tables.read_review_rows(spark, data_dir)
+    senders = tables.read_review_batches(spark, data_dir).select(BATCH_ID, "sender")
+    return rule_ops.quality_by_group(
+        raw.join(senders, BATCH_ID, "left"), rules, ["sender"], total_name="sender_rows"
+    )
+
+
 def rule_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declared rule, the number of raw rows failing it."""
     rules = read_rules(spark, data_dir).validate()

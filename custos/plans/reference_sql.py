@@ -501,3 +501,19 @@ FROM (SELECT DISTINCT role FROM access_grants) r, column_tags t JOIN tag_masks m
 """
 
 BAD_SHAPE_ROWS = _expect("f_email OR f_ip")
+
+RULE_FAILURES_BY_SENDER = (
+    f"WITH {_PARSED}, {_RULES}, {_flags('_received_day')}, "
+    "sent AS (SELECT f.*, b.sender FROM flags f LEFT JOIN review_batches b USING (batch_id)), "
+    "counts AS (" + " UNION ALL ".join(
+        f"SELECT sender, (SELECT {n} FROM rules) AS rule_name, count_if({f}) AS failed_rows, "
+        f"count(*) AS sender_rows FROM sent GROUP BY sender"
+        for f, n in (
+            ("f_not_null", "n_not_null"), ("f_unique", "n_unique"), ("f_integer", "n_integer"),
+            ("f_allowed", "n_allowed"), ("f_date", "n_date"), ("f_max_date", "n_max_date"),
+            ("f_email", "n_email"), ("f_ip", "n_ip"), ("f_min_length", "n_min_length"),
+            ("f_primary_key", "n_primary_key"),
+        )
+    ) + ") SELECT sender, rule_name, CAST(failed_rows AS BIGINT) AS failed_rows, "
+    "CAST(sender_rows AS BIGINT) AS sender_rows FROM counts"
+)

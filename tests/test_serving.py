@@ -106,3 +106,19 @@ def test_logged_requests_match_brute_force(spark, policy, small_dir):
             assert got[r["request_id"]] == brute_count(rows, r["business_id"], r["reviewer_id"], r["email_address"])
         else:
             assert got[r["request_id"]] == 0
+
+
+def test_one_export_folder_per_served_request(spark, policy, stored, scratch):
+    from custos.plans.serving import serve_requests
+    from custos.sources.csv_files import list_files, read_export
+
+    requests = spark.createDataFrame(REQUESTS, REQUEST_SCHEMA)
+    answers = {r["request_id"]: r for r in serve_requests(requests, stored, policy, f"{scratch}/out").collect()}
+    folders = {f.split("request_id=")[1].split("/")[0] for f in list_files(spark, f"{scratch}/out") if f.endswith(".csv")}
+    served_with_rows = {str(i) for i, r in answers.items() if r["status"] == "served" and r["row_count"] > 0}
+    assert folders == served_with_rows
+    for rid, role, b, u, e in REQUESTS:
+        if str(rid) in folders:
+            got = read_export(spark, f"{scratch}/out/request_id={rid}").collect()
+            expected = governed_view(filter_reviews(stored, b, u, e), policy, role).collect()
+            assert Counter(map(tuple, got)) == Counter(map(tuple, expected))

@@ -18,7 +18,9 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from custos.functions.masks import mask_hash, mask_ip, mask_redact
 from custos.operators import lookup as lookup_ops
 from custos.operators import profiling
 from custos.operators import rules as rule_ops
@@ -32,10 +34,11 @@ from custos.plans import loads
 from custos.plans.ingest import IngestRun, ingest, stage_counts_frame
 from custos.plans.serving import email_probes, export_role_views, lookup_and_export, serve_requests
 from custos.plans.upsert import merge_into_current, read_current
-from custos.schema import BATCH_ID, INGESTION_DATE, STORED_COLUMNS, TEXT_COLUMNS
+from custos.schema import BATCH_ID, INGESTION_DATE, STORED_COLUMNS, TEXT_COLUMNS, stored_schema
 from custos.sources import tables
 from custos.sources.csv_files import export_csv, exported_files, read_export
-from custos.sources.store import read_day, read_store, read_tags, table_exists
+from custos.sources.store import read_day, read_store, read_tags, table_exists, write_days
+from custos.streaming.jobs import stream_current, stream_ingest, stream_requests, stream_rule_counts
 from custos.workspace import new_run_dir
 
 # The run time of a batch ingest of the whole delivery.
@@ -258,10 +261,6 @@ def export_role_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_schema_with_role():
-    from pyspark.sql.types import StringType
-
-    from custos.schema import stored_schema
-
     return stored_schema().add("role", StringType())
 
 
@@ -649,8 +648,6 @@ def content_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_reviews(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load review_rows as a stream of files, each delivered file as its own load."""
-    from custos.streaming.jobs import stream_ingest
-
     return stream_ingest(
         spark,
         tables.table_path(data_dir, "review_rows"),
@@ -662,8 +659,6 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def stream_keep_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge review_rows, as it streams in, into the table of current reviews."""
-    from custos.streaming.jobs import stream_current
-
     return stream_current(
         spark,
         tables.table_path(data_dir, "review_rows"),
@@ -674,8 +669,6 @@ def stream_keep_latest(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def stream_quality_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-file rule-failure counts kept current as review_rows streams in."""
-    from custos.streaming.jobs import stream_rule_counts
-
     return stream_rule_counts(
         spark,
         tables.table_path(data_dir, "review_rows"),
@@ -686,8 +679,6 @@ def stream_quality_counts(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def stream_serve_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Answer lookup_requests as they stream in, against the ingested table."""
-    from custos.streaming.jobs import stream_requests
-
     policy = read_policy(spark, data_dir)
     run = run_ingest(spark, data_dir)
     path = tables.table_path(data_dir, "lookup_requests")
@@ -729,8 +720,6 @@ def with_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a day-partitioned table of every standardized row; read it back."""
-    from custos.sources.store import write_days
-
     root = f"{new_run_dir(spark, 'days')}/table"
     write_days(standardized(spark, data_dir).select(*STORED_COLUMNS), root, read_policy(spark, data_dir))
     return read_store(spark, root)
@@ -738,8 +727,6 @@ def write_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every standardized row by day, then replace the latest file's day with that file alone."""
-    from custos.sources.store import write_days
-
     root = f"{new_run_dir(spark, 'days')}/table"
     typed = standardized(spark, data_dir)
     write_days(typed.select(*STORED_COLUMNS), root)
@@ -750,24 +737,18 @@ def replace_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's email address as an unsalted SHA-256 hash."""
-    from custos.functions.masks import mask_hash
-
     raw = tables.read_review_rows(spark, data_dir)
     return raw.select("review_id", mask_hash("email_address").alias("email_address"))
 
 
 def masked_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's IP address with its last group hidden, other values redacted."""
-    from custos.functions.masks import mask_ip
-
     raw = tables.read_review_rows(spark, data_dir)
     return raw.select("review_id", mask_ip("review_ip_address").alias("review_ip_address"))
 
 
 def redacted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's reviewer and business names redacted."""
-    from custos.functions.masks import mask_redact
-
     raw = tables.read_review_rows(spark, data_dir)
     return raw.select(
         "review_id",

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -30,6 +30,7 @@ FRAGMENTS = 8
 FREQUENT = 200_000
 #: Columns of a 512-bit mark of each set: bit k is the parity of the shingles that hash to k.
 MARKS = [f"mark_{k}" for k in range(8)]
+_PAIR = ["doc_id_a", "doc_id_b", "size_a", "size_b"]
 _SUMMARY = StructType([StructField(c, LongType()) for c in ("n_shingles", "high", "low", *MARKS)])
 
 
@@ -130,51 +131,56 @@ def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(left[la[k] : la[k + 1]], right[lb[k] : lb[k + 1]], assume_unique=True)) for k in range(len(a))], pa.int64())
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b, size_a, size_b)`` that are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("right"))
-    return (
-        pairs.join(left, "a").join(right, ["b", "fragment"])
-        .withColumn("both", _overlap("left", "right"))
-        .groupBy("a", "b", "size_a", "size_b").agg(F.sum("both").alias("both"))
-        .where(f"100 * both >= {PERCENT} * (size_a + size_b - both)")
-        .select("a", "b")
+def _links(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """Those of ``pairs`` that are similar enough, as ``(a, b)``."""
+    pairs = stored(pairs, f"{folder}/pairs")
+    needed = pairs.select(F.col("doc_id_a").alias("doc_id")).union(pairs.select("doc_id_b")).distinct()
+    sets = stored(_fragments(docs.join(needed, "doc_id", "left_semi")), f"{folder}/sets")
+    overlaps = (
+        pairs.join(_side(sets, "a").withColumnRenamed("fragment_a", "fragment"), "doc_id_a")
+        .join(_side(sets, "b").withColumnRenamed("fragment_b", "fragment"), ["doc_id_b", "fragment"])
+        .withColumn("both", _overlap("grams_a", "grams_b"))
+        .groupBy(*_PAIR, "fragment").agg(F.max("both").alias("both"))  # repeated rows have equal fragments
+    )
+    similar = overlaps.groupBy(*_PAIR).agg(F.sum("both").alias("both")).where(f"100 * both >= {PERCENT} * (size_a + size_b - both)")
+    return stored(similar.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), f"{folder}/links")
+
+
+def _can_be_similar() -> Column:
+    """Whether sizes and marks of two sets, in columns ending in _a and _b, leave a similarity of 0.8 possible.
+
+    Where two marks differ, the sets' difference holds a shingle of its own, and
+    similar sets differ by at most a ninth of their summed sizes.
+    """
+    apart = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in MARKS)
+    return F.expr(
+        f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)"
+        f" and ({apart}) * (100 + {PERCENT}) <= (100 - {PERCENT}) * (size_a + size_b)"
     )
 
 
-def _size_fits(a: str, b: str):
-    return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(c if c == "gram" else f"{c}_{side}") for c in rows.columns])
 
 
-def _centre_pairs(shared: DataFrame) -> DataFrame:
+def _centre_pairs(shared: DataFrame, members: DataFrame) -> DataFrame:
     """Every document with the smallest one that shares a leading shingle with it."""
-    centres = shared.groupBy("gram").agg(F.min(F.struct("doc_id", "size")).alias("centre"))
-    return (
-        shared.join(centres, "gram").where("doc_id <> centre.doc_id")
-        .select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("centre.size").alias("size_a"), F.col("size").alias("size_b"))
-        .where(_size_fits("size_a", "size_b")).distinct()
-    )
+    centres = shared.groupBy("gram").agg(F.min("doc_id").alias("doc_id_a"))
+    pairs = shared.join(centres, "gram").where("doc_id <> doc_id_a").select("doc_id_a", F.col("doc_id").alias("doc_id_b")).distinct()
+    marks = members.select("doc_id", "size", *MARKS)
+    return pairs.join(_side(marks, "a"), "doc_id_a").join(_side(marks, "b"), "doc_id_b").where(_can_be_similar()).select(*_PAIR)
 
 
 def _open_pairs(shared: DataFrame, components: DataFrame, members: DataFrame) -> DataFrame:
-    """All pairs that share a leading shingle, are not yet in one component and can still be similar.
-
-    Where two sets' marks differ, their difference holds a shingle of its own,
-    and similar sets differ by at most a ninth of their summed sizes.
-    """
-    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
+    """All pairs that share a leading shingle and are not yet in one component."""
+    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "gram", "doc_id", F.coalesce("component_id", "doc_id").alias("component")
     )
-    split = placed.groupBy("gram").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    rows = placed.join(split.where("low <> high").select("gram"), "gram").join(members.select("doc_id", *MARKS), "doc_id")
-    names = {"doc_id": "id", "size": "size", "component_id": "in"} | {m: m for m in MARKS}
-    side = lambda x: rows.select("gram", *[F.col(c).alias(f"{n}_{x}") for c, n in names.items()])
-    apart = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in MARKS)
+    split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = placed.join(split.where("low <> high").select("gram"), "gram").join(members.select("doc_id", "size", *MARKS), "doc_id")
     return (
-        side("a").join(side("b"), "gram").where("id_a < id_b and in_a <> in_b").where(_size_fits("size_a", "size_b"))
-        .where(f"({apart}) * (100 + {PERCENT}) <= (100 - {PERCENT}) * (size_a + size_b)")
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b").distinct()
+        _side(rows, "a").join(_side(rows, "b"), "gram").where("doc_id_a < doc_id_b and component_a <> component_b")
+        .where(_can_be_similar()).select(*_PAIR).distinct()
     )
 
 
@@ -208,16 +214,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         _postings(texts, _frequent(texts))
         .withColumns({"low": F.min("doc_id").over(of_gram), "high": F.max("doc_id").over(of_gram)})
         .where("often or low <> high")
-        .join(members.select("doc_id", "first_id", "size"), "doc_id").select("gram", F.col("first_id").alias("doc_id"), "size").distinct()
+        .join(members.select("doc_id", "first_id"), "doc_id").select("gram", F.col("first_id").alias("doc_id")).distinct()
     )
     shared = stored(shared, f"{folder}/shared")
-    several = shared.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    shared = stored(shared.join(several, "gram"), f"{folder}/several")
-
-    active = shared.select("doc_id").distinct()
-    sets = stored(_fragments(texts.join(active, "doc_id", "left_semi")).dropDuplicates(["doc_id", "fragment"]), f"{folder}/sets")
-    links = stored(_links(_centre_pairs(shared), sets), f"{folder}/links")
-    more = stored(_links(_open_pairs(shared, connected_components(links, "a", "b"), members), sets), f"{folder}/more-links")
+    links = _links(_centre_pairs(shared, members), texts, f"{folder}/centres")
+    more = _links(_open_pairs(shared, connected_components(links, "a", "b"), members), texts, f"{folder}/open")
     components = connected_components(links.union(more), "a", "b").withColumnRenamed("id", "first_id")
     found = members.join(components, "first_id", "left").select("doc_id", F.coalesce("component_id", "first_id").alias("component_id"))
     return rows.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

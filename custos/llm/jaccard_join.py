@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from custos.llm.components import connected_components
 from custos.llm.storage import stored
@@ -28,10 +28,10 @@ PERCENT = 80
 FRAGMENTS = 8
 #: Shingles that the broadcast list of frequent ones can hold. Any order gives right results; the list only saves work.
 FREQUENT = 200_000
-#: Columns of a 512-bit mark of each set: bit k is the parity of the shingles that hash to k.
-MARKS = [f"mark_{k}" for k in range(8)]
+#: Columns of a 256-bit mark of each set: bit k is the parity of the shingles that hash to k.
+MARKS = [f"mark_{k}" for k in range(4)]
 _PAIR = ["doc_id_a", "doc_id_b", "size_a", "size_b"]
-_SUMMARY = StructType([StructField(c, LongType()) for c in ("n_shingles", "high", "low", *MARKS)])
+_SUMMARY = StructType([StructField(c, LongType()) for c in ("n_shingles", "high", "low", *MARKS)] + [StructField("wide", BinaryType())])
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -45,31 +45,48 @@ def _texts(column: pa.Array):
     return (x.as_buffer().to_pybytes() if x.is_valid else b"" for x in column.cast(pa.binary()))
 
 
+def _mark(grams: np.ndarray, bits: int) -> np.ndarray:
+    """Parity of the shingles at each of ``bits`` places. Its halves, combined by xor, are the mark of half the length."""
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
+
+
+@F.arrow_udf(BooleanType())
+def _marks_fit(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+    """Whether marks as long as the sets leave a similarity of 0.8 possible."""
+    fits = []
+    for x, y, size in zip(a, b, sizes.to_pylist(), strict=True):
+        x, y = sorted((np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)), key=len)
+        while len(y) > len(x):
+            y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+        fits.append(int(np.bitwise_count(x ^ y).sum()) * (100 + PERCENT) <= (100 - PERCENT) * size)
+    return pa.array(fits, pa.bool_())
+
+
 @F.arrow_udf(_SUMMARY)
 def _summary(text: pa.Array) -> pa.Array:
     sets = [shingles(x) for x in _texts(text)]
     signed = lambda f: pa.array([int(f(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64())
-    bits = [np.packbits(np.bincount((s & np.uint64(511)).astype(np.int64), minlength=512) & 1) for s in sets]
-    marks = np.array(bits, np.uint8).reshape(len(sets), 64).view(np.int64)
+    marks = np.array([_mark(s, 256) for s in sets], np.uint8).reshape(len(sets), 32).view(np.int64)
     return pa.StructArray.from_arrays(
         [
             pa.array([len(s) for s in sets], pa.int64()),
             signed(lambda s: mix(s ^ np.uint64(1))),
             signed(lambda s: mix(s ^ np.uint64(2))),
             *[pa.array(m) for m in marks.T],
+            pa.array([_mark(s, 1 << max(8, len(s).bit_length())).tobytes() for s in sets], pa.binary()),
         ],
         _SUMMARY.names,
     )
 
 
 def _frequent(docs: DataFrame) -> np.ndarray:
-    """The most frequent shingles, rarest first. A batch reports those in over one in 500 of its documents."""
+    """The most frequent shingles, rarest first. A batch of documents reports those in more than two."""
 
     def count(batches):
         for batch in batches:
             sets = [shingles(x) for x in _texts(batch.column("text"))]
             grams, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            often = n > 2 + len(sets) // 500
+            often = n > 2
             yield pa.record_batch([grams[often].view(np.int64), n[often]], ["gram", "n"])
 
     top = (
@@ -131,10 +148,16 @@ def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(left[la[k] : la[k + 1]], right[lb[k] : lb[k + 1]], assume_unique=True)) for k in range(len(a))], pa.int64())
 
 
-def _links(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+def _links(pairs: DataFrame, members: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """Those of ``pairs`` that are similar enough, as ``(a, b)``."""
+    wide = members.select("doc_id", "wide")
+    pairs = (
+        pairs.join(_side(wide, "a"), "doc_id_a").join(_side(wide, "b"), "doc_id_b")
+        .where(_marks_fit("wide_a", "wide_b", F.col("size_a") + F.col("size_b"))).select(*_PAIR)
+    )
     pairs = stored(pairs, f"{folder}/pairs")
     needed = pairs.select(F.col("doc_id_a").alias("doc_id")).union(pairs.select("doc_id_b")).distinct()
+    needed = stored(needed, f"{folder}/needed")  # of known size, so few ids are sent to the texts and not the reverse
     sets = stored(_fragments(docs.join(needed, "doc_id", "left_semi")), f"{folder}/sets")
     overlaps = (
         pairs.join(_side(sets, "a").withColumnRenamed("fragment_a", "fragment"), "doc_id_a")
@@ -203,7 +226,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "high", "low"]
     first = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     members = stored(
-        rows.join(first, same).where("doc_id is not null").select("doc_id", "first_id", F.col("n_shingles").alias("size"), *MARKS).distinct(),
+        rows.join(first, same).where("doc_id is not null").select("doc_id", "first_id", F.col("n_shingles").alias("size"), *MARKS, "wide").distinct(),
         f"{folder}/members",
     )
     texts = docs.where("doc_id is not null")
@@ -217,8 +240,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .join(members.select("doc_id", "first_id"), "doc_id").select("gram", F.col("first_id").alias("doc_id")).distinct()
     )
     shared = stored(shared, f"{folder}/shared")
-    links = _links(_centre_pairs(shared, members), texts, f"{folder}/centres")
-    more = _links(_open_pairs(shared, connected_components(links, "a", "b"), members), texts, f"{folder}/open")
+    links = _links(_centre_pairs(shared, members), members, texts, f"{folder}/centres")
+    more = _links(_open_pairs(shared, connected_components(links, "a", "b"), members), members, texts, f"{folder}/open")
     components = connected_components(links.union(more), "a", "b").withColumnRenamed("id", "first_id")
     found = members.join(components, "first_id", "left").select("doc_id", F.coalesce("component_id", "first_id").alias("component_id"))
     return rows.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -9,7 +9,10 @@ from custos.llm.decontaminate import find_passages
 from custos.llm.jaccard_join import similar_documents
 from custos.llm.mixing import words_taken
 from custos.llm.sharding import assign_shards
+from custos.llm.token_counts import count_tokens
+from custos.llm.token_store import read_tokens, tokenizer_path, write_tokens
 from custos.sources.tables import read_table
+from custos.workspace import new_run_dir
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +43,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word shingles, directly or through others."""
     return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from the token store."""
+    path = new_run_dir(spark, "tokens")
+    write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"))
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and token count of each document, and whether it exceeds 4,096 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer_path("piece_bpe_32k.model")).select("doc_id", "n_bytes", "n_tokens", "over_limit")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custos.llm.decontaminate import find_passages
+from custos.llm.embedding_pairs import near_duplicates
 from custos.llm.jaccard_join import similar_documents
 from custos.llm.mixing import words_taken
 from custos.llm.sharding import assign_shards
@@ -56,3 +57,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and token count of each document, and whether it exceeds 4,096 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return count_tokens(docs, tokenizer_path("piece_bpe_32k.model")).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    return near_duplicates(read_table(spark, data_dir, "embeddings"))

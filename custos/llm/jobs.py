@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custos.llm.decontaminate import find_passages
 from custos.llm.embedding_pairs import near_duplicates
 from custos.llm.jaccard_join import similar_documents
 from custos.llm.mixing import words_taken
+from custos.llm.quality import fit_quality, score_quality
 from custos.llm.sharding import assign_shards
 from custos.llm.token_counts import count_tokens
 from custos.llm.token_store import read_tokens, tokenizer_path, write_tokens
+from custos.llm.toxicity import score_toxicity
 from custos.sources.tables import read_table
 from custos.workspace import new_run_dir
 
@@ -62,3 +64,33 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with equal labels and a cosine of 0.98 or more."""
     return near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def _held_out() -> Column:
+    """Whether a row's label is kept from the models, so that their scores can be judged on it."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; a score of 0.7 or more counts as good."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fit_quality(docs, _labels(spark, data_dir, "quality")))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose quality score is 0.5 or more, learned from ``labels`` (``doc_id, quality``)."""
+    network = fit_quality(docs, labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")))
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    return score_quality(docs.select(F.struct(*names).alias("row"), "text"), network).where("score >= 0.5").select("row.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a score of 0.3 or more counts as toxic."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, _labels(spark, data_dir, "toxic"))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -105,7 +105,7 @@ class WordEncoder:
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, words: set[str]) -> None:
-        new = list(words - self.number.keys())
+        new = list(words.difference(self.number))
         if len(self.number) + len(new) > REMEMBERED:
             self._forget()
             new = list(words)

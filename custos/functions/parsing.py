@@ -81,7 +81,7 @@ def parse_review_date(c: Column | str) -> Column:
     every raw row of every load.
     """
     t = trimmed(c)
-    after_seconds = F.substring(t, 20, 64)
+    after_seconds = F.substr(t, F.lit(20))
     has_zone = F.translate(after_seconds, "0123456789.", "") != F.lit("")
     canonical = (
         F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00Z")))

@@ -31,7 +31,7 @@ def tag_matches(tag: str | None, granted: str) -> bool:
         return False
     if granted == "*":
         return True
-    if granted.endswith("*"):
+    if granted.endswith(".*"):
         return tag.startswith(granted[:-1])
     return tag == granted
 
@@ -47,6 +47,9 @@ class Policy:
         for tag, mask in self.masks.items():
             if mask not in MASKS:
                 raise ValueError(f"tag {tag!r} names unknown mask {mask!r}")
+        for column, tag in self.tags.items():
+            if tag and tag.startswith("pii.") and tag not in self.masks:
+                raise ValueError(f"column {column!r} has the personal tag {tag!r}, which has no mask")
         object.__setattr__(self, "_lower", {k.lower(): v for k, v in self.tags.items()})
 
     @classmethod

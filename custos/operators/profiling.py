@@ -99,7 +99,7 @@ def approx_distinct_reviewers(raw: DataFrame, lg_config_k: int = 14) -> DataFram
     counts are exact in practice; large groups have a relative standard
     error of about 0.8% at the default size, so estimates stay well within 5%.
     """
-    sketch = F.hll_sketch_agg(F.col("reviewer_id"), lg_config_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "reviewer_id"), lg_config_k)  # the sketch ignores empty text
     return raw.groupBy("business_id").agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("reviewers")
     )

@@ -117,7 +117,7 @@ def ingest(
         "stored": stored_day.count(),
     }
     if export_root is not None:
-        export_csv(governed_view(stored_day, policy, role), export_root, table_root=table_root)
+        export_csv(governed_view(stored_day, policy, role), export_root, single_file=False, table_root=table_root)
     return run
 
 

@@ -75,9 +75,9 @@ def most_frequent(df: DataFrame, column: str) -> str | None:
 
 
 def run_ingest(
-    spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE, table_root: str | None = None
+    spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE, table_root: str | None = None, export: bool = False
 ) -> IngestRun:
-    """Ingest all of review_rows as one delivery at RUN_TS."""
+    """Ingest all of review_rows as one delivery at RUN_TS; ``export`` also writes the governed CSV."""
     policy = read_policy(spark, data_dir)
     policy.require_role(role)
     rules = read_rules(spark, data_dir).validate()
@@ -90,7 +90,7 @@ def run_ingest(
         RUN_TS,
         role=role,
         quarantine_root=f"{run_dir}/quarantine",
-        export_root=f"{run_dir}/export",
+        export_root=f"{run_dir}/export" if export else None,
     )
 
 
@@ -113,7 +113,7 @@ def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reviews(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE) -> DataFrame:
     """Validate, standardize, keep the latest, store by day, export; the stored rows."""
-    run = run_ingest(spark, data_dir, role)
+    run = run_ingest(spark, data_dir, role, export=True)
     return read_store(spark, run.table_root)
 
 
@@ -203,26 +203,17 @@ def replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_current_reviews(
-    spark: SparkSession, data_dir: str, max_rows_per_merge: int = 1_000_000
-) -> DataFrame:
-    """Merge every delivered file, in arrival order, into the table of current reviews.
-
-    Each merge takes the valid rows of consecutive files up to a row budget
-    (micro-batching, as a stream would); a file larger than the budget is
-    merged alone, and ``max_rows_per_merge=1`` merges strictly file by file.
-    Merges are order-free, so the grouping does not change the table.
-    """
+def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every delivered file, in arrival order, into the table of current reviews."""
     rules = read_rules(spark, data_dir).validate()
     raw = tables.read_review_rows(spark, data_dir)
     files = loads.delivered_files(raw)
     run_dir = new_run_dir(spark, "current")
     landing, root = f"{run_dir}/landing", f"{run_dir}/table"
     loads.land_by_file(raw, landing)
-    for i, group in enumerate(loads.merge_groups(files, max_rows_per_merge)):
-        rows = loads.read_landed_files(spark, landing, [f.batch_id for f in group])
-        valid = rule_ops.apply_rules(rows, rules.row_rules())
-        merge_into_current(standardize(valid), root, f"{run_dir}/staging/{i}")
+    for f in files:
+        valid = rule_ops.apply_rules(loads.read_landed_file(spark, landing, f.batch_id), rules.row_rules())
+        merge_into_current(standardize(valid), root, f"{run_dir}/staging/{f.batch_id}")
     return read_current(spark, root)
 
 
@@ -302,6 +293,14 @@ def csv_export_parts(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROL
 # ---------------------------------------------------------------- lookups
 
 
+#: Stands for the value with the most raw rows; None is no filter.
+MOST_FREQUENT = object()
+
+
+def _chosen(spark: SparkSession, data_dir: str, column: str, value):
+    return most_frequent(tables.read_review_rows(spark, data_dir), column) if value is MOST_FREQUENT else value
+
+
 def _lookup_raw(
     spark: SparkSession,
     data_dir: str,
@@ -319,49 +318,48 @@ def _lookup_raw(
 
 
 def reviews_by_business(
-    spark: SparkSession, data_dir: str, business_id: str | None = None, role: str = DEFAULT_ROLE
+    spark: SparkSession, data_dir: str, business_id: str | None = MOST_FREQUENT, role: str = DEFAULT_ROLE
 ) -> DataFrame:
     """Reviews of one business (default: the one with the most rows), masked for the role."""
-    if business_id is None:
-        business_id = most_frequent(tables.read_review_rows(spark, data_dir), "business_id")
-    return _lookup_raw(spark, data_dir, role, business_id=business_id)
+    value = _chosen(spark, data_dir, "business_id", business_id)
+    return _lookup_raw(spark, data_dir, role, business_id=value)
 
 
 def reviews_by_reviewer(
-    spark: SparkSession, data_dir: str, reviewer_id: str | None = None, role: str = DEFAULT_ROLE
+    spark: SparkSession, data_dir: str, reviewer_id: str | None = MOST_FREQUENT, role: str = DEFAULT_ROLE
 ) -> DataFrame:
     """Reviews by one reviewer (default: the most active), masked for the role."""
-    if reviewer_id is None:
-        reviewer_id = most_frequent(tables.read_review_rows(spark, data_dir), "reviewer_id")
-    return _lookup_raw(spark, data_dir, role, reviewer_id=reviewer_id)
+    value = _chosen(spark, data_dir, "reviewer_id", reviewer_id)
+    return _lookup_raw(spark, data_dir, role, reviewer_id=value)
 
 
 def reviews_by_email(
-    spark: SparkSession, data_dir: str, email_address: str | None = None, role: str = DEFAULT_ROLE
+    spark: SparkSession, data_dir: str, email_address: str | None = MOST_FREQUENT, role: str = DEFAULT_ROLE
 ) -> DataFrame:
     """Reviews under one clear email address (default: the most frequent), masked."""
-    if email_address is None:
-        email_address = most_frequent(tables.read_review_rows(spark, data_dir), "email_address")
-    return _lookup_raw(spark, data_dir, role, email_address=email_address)
+    value = _chosen(spark, data_dir, "email_address", email_address)
+    return _lookup_raw(spark, data_dir, role, email_address=value)
 
 
 def reviews_by_filters(
     spark: SparkSession,
     data_dir: str,
-    business_id: str | None = None,
-    reviewer_id: str | None = None,
+    business_id: str | None = MOST_FREQUENT,
+    reviewer_id: str | None = MOST_FREQUENT,
     email_address: str | None = None,
     role: str = DEFAULT_ROLE,
 ) -> DataFrame:
-    """Reviews matching every given filter, masked for the role.
+    """Reviews matching every given filter, masked for the role; None is no filter.
 
-    With no filter given, the defaults are the business with the most rows
-    and that business's most active reviewer.
+    By default these are the reviews of the business with the most rows by
+    that business's most active reviewer.
     """
-    if business_id is None and reviewer_id is None and email_address is None:
+    business_id = _chosen(spark, data_dir, "business_id", business_id)
+    if reviewer_id is MOST_FREQUENT:
         raw = tables.read_review_rows(spark, data_dir)
-        business_id = most_frequent(raw, "business_id")
-        reviewer_id = most_frequent(raw.where(F.col("business_id") == F.lit(business_id)), "reviewer_id")
+        if business_id is not None:
+            raw = raw.where(F.col("business_id") == F.lit(business_id))
+        reviewer_id = most_frequent(raw, "reviewer_id")
     return _lookup_raw(spark, data_dir, role, business_id, reviewer_id, email_address)
 
 
@@ -386,20 +384,19 @@ def governed_lookup(
     spark: SparkSession,
     data_dir: str,
     role: str = DEFAULT_ROLE,
-    business_id: str | None = None,
+    business_id: str | None = MOST_FREQUENT,
     reviewer_id: str | None = None,
     email_address: str | None = None,
     table_root: str | None = None,
 ) -> DataFrame:
     """Serve one request against the stored table and export it as one CSV file.
 
-    With no filter given, the business with the most raw rows is asked for.
+    By default the business with the most raw rows is asked for; None is no filter.
     An unknown role fails before anything is read.
     """
     policy = read_policy(spark, data_dir)
     policy.require_role(role)
-    if business_id is None and reviewer_id is None and email_address is None:
-        business_id = most_frequent(tables.read_review_rows(spark, data_dir), "business_id")
+    business_id = _chosen(spark, data_dir, "business_id", business_id)
     if table_root is None:
         table_root = run_ingest(spark, data_dir, role).table_root
     return lookup_and_export(
@@ -418,7 +415,7 @@ def refresh_then_lookup(
     spark: SparkSession,
     data_dir: str,
     role: str = DEFAULT_ROLE,
-    business_id: str | None = None,
+    business_id: str | None = MOST_FREQUENT,
     reviewer_id: str | None = None,
     email_address: str | None = None,
     refresh: bool = False,

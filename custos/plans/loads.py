@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ class DeliveredFile:
         return utc_day(self.received_at)
 
 
+def from_micros(micros: int) -> datetime:
+    """The UTC instant that many microseconds after 1970, whatever the local time zone."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
 def delivered_files(raw: DataFrame) -> list[DeliveredFile]:
     """The files of a delivery in arrival order: received_at, then batch_id.
 
@@ -53,31 +58,13 @@ def delivered_files(raw: DataFrame) -> list[DeliveredFile]:
     """
     rows = (
         raw.groupBy(BATCH_ID)
-        .agg(F.min(RECEIVED_AT).alias(RECEIVED_AT), F.count(F.lit(1)).alias("rows"))
+        .agg(F.unix_micros(F.min(RECEIVED_AT)).alias("micros"), F.count(F.lit(1)).alias("rows"))
         .collect()
     )
-    files = [DeliveredFile(r[BATCH_ID], as_utc(r[RECEIVED_AT]), r["rows"]) for r in rows]
+    files = [DeliveredFile(r[BATCH_ID], from_micros(r["micros"]), r["rows"]) for r in rows]
     return sorted(files, key=lambda f: (f.received_at, f.batch_id))
 
 
-def merge_groups(files: list[DeliveredFile], max_rows: int) -> list[list[DeliveredFile]]:
-    """Consecutive files grouped so that each group holds at most ``max_rows`` rows.
-
-    A file larger than the budget forms a group of its own; a budget of 1
-    gives one group per file.
-    """
-    groups: list[list[DeliveredFile]] = []
-    size = 0
-    for f in files:
-        if groups and size + f.rows <= max_rows:
-            groups[-1].append(f)
-            size += f.rows
-        else:
-            groups.append([f])
-            size = f.rows
-    return groups
-
-
 def land_by_file(raw: DataFrame, landing_root: str) -> None:
     """Lay out raw rows as a new landing table with one partition per file."""
     raw.write.mode("errorifexists").partitionBy(BATCH_ID).parquet(landing_root)
@@ -198,8 +185,9 @@ def reload_file(
 
 
 def read_loads(spark: SparkSession, table_root: str) -> DataFrame:
-    """The log of loads run against a table."""
-    return spark.read.parquet(f"{table_root.rstrip('/')}/{LOADS_TABLE}")
+    """The loads run against a table, one row per file; a file loaded again counts with the most rows it stored."""
+    log = spark.read.parquet(f"{table_root.rstrip('/')}/{LOADS_TABLE}")
+    return log.groupBy(BATCH_ID, RECEIVED_AT, INGESTION_DATE).agg(F.max("stored_rows").alias("stored_rows"))
 
 
 def batch_days(raw: DataFrame, rules: RuleSet) -> DataFrame:

@@ -10,6 +10,8 @@ many files is still read in parallel, one file per task.
 
 from __future__ import annotations
 
+import csv
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +35,14 @@ CSV_OPTIONS: Mapping[str, str] = {
     "encoding": "UTF-8",
 }
 
-# On reading, an unquoted empty field must stay NULL while a quoted empty
-# field is empty text. The reader maps the first to ``nullValue`` and the
-# second to ``emptyValue``; a control character that review text does not
-# hold stands for NULL so that the two stay apart.
-READ_OPTIONS: Mapping[str, str] = {
-    **CSV_OPTIONS,
-    "multiLine": "true",
-    "mode": "FAILFAST",
-    "nullValue": "\u0001",
-    "emptyValue": "",
-}
+def read_options() -> dict[str, str]:
+    """Options that read back what the writer wrote.
+
+    An unquoted empty field must stay NULL while a quoted one is empty text. The
+    reader maps the first to ``nullValue`` and the second to ``emptyValue``; a new
+    random token stands for NULL, so that no text in a file can equal it.
+    """
+    return {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, "emptyValue": ""}
 
 
 def raw_header_schema(headers: Sequence[str] = tuple(RAW_HEADERS)) -> StructType:
@@ -51,21 +50,10 @@ def raw_header_schema(headers: Sequence[str] = tuple(RAW_HEADERS)) -> StructType
     return StructType([StructField(h, StringType(), True) for h in headers])
 
 
-def read_header(spark: SparkSession, path: str) -> tuple[str | None, ...]:
-    """The header record of one CSV file, read without reading its data."""
-    first = (
-        spark.read.options(**{**READ_OPTIONS, "header": "false", "mode": "PERMISSIVE"})
-        .schema(StructType([StructField(f"_c{i}", StringType()) for i in range(64)]))
-        .csv(path)
-        .limit(1)
-        .collect()
-    )
-    if not first:
-        return ()
-    values = list(first[0])
-    while values and values[-1] is None:
-        values.pop()
-    return tuple(values)
+def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The names in the first line of one CSV file, read without reading its data."""
+    first = spark.read.text(path).limit(1).collect()
+    return tuple(next(csv.reader([first[0][0]]), ())) if first else ()
 
 
 def header_matches(spark: SparkSession, path: str, headers: Sequence[str] = tuple(RAW_HEADERS)) -> bool:
@@ -90,7 +78,7 @@ def read_raw_csv(
     headers first with ``header_matches``. Columns get their stored names.
     Partition folders such as ``batch_id=7`` below ``base_path`` become columns.
     """
-    reader = spark.read.options(**READ_OPTIONS).schema(raw_header_schema(tuple(headers)))
+    reader = spark.read.options(**read_options()).schema(raw_header_schema(tuple(headers)))
     if base_path is not None:
         reader = reader.option("basePath", base_path)
     df = reader.csv(list(paths))
@@ -119,6 +107,8 @@ def export_csv(
     """
     if table_root is not None and is_inside(target, table_root):
         raise ValueError(f"refusing to export into the table folder {table_root!r}")
+    if table_root is not None and is_inside(table_root, target):
+        raise ValueError(f"refusing to export over the folder {target!r}, which holds the table")
     out = df.repartition(1) if single_file else df
     out.write.mode(write_mode(replace)).options(**CSV_OPTIONS).csv(target)
     return target
@@ -126,7 +116,7 @@ def export_csv(
 
 def read_export(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
     """Read an export back with the writer's options and the stored types."""
-    return spark.read.options(**READ_OPTIONS).schema(schema or stored_schema()).csv(target)
+    return spark.read.options(**read_options()).schema(schema or stored_schema()).csv(target)
 
 
 def exported_files(spark: SparkSession, target: str) -> list[str]:

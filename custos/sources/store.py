@@ -16,6 +16,7 @@ carry it in their schema metadata inside the files, and a small side table
 from __future__ import annotations
 
 from collections.abc import Sequence
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,7 +104,7 @@ def is_inside(path: str, root: str) -> bool:
         for prefix in ("file://", "file:"):
             if p.startswith(prefix):
                 p = p[len(prefix):]
-        return p
+        return posixpath.normpath("/" + p.lstrip("/") if p.startswith("/") else p)
 
     p, r = norm(path), norm(root)
     return p == r or p.startswith(r + "/")

@@ -21,23 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """Spread rows over the session's task slots when the input has fewer splits.
-
-    A Parquet file with a single row group is a single input split, so every
-    per-row step after the scan (parsing, rule checks) would run in one task.
-    Such an input is redistributed round-robin; an input that already has at
-    least as many splits as slots, as any large one does, is left unchanged
-    and costs no shuffle.
-    """
-    try:
-        target = slots or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def read_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered review lines: twelve text columns plus batch_id and received_at.
 
@@ -45,7 +28,7 @@ def read_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     unexpected column type fails at the scan instead of deep inside a job.
     """
     raw = spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "review_rows"))
-    return spread(raw.select(*RAW_COLUMNS))
+    return raw.select(*RAW_COLUMNS)
 
 
 def read_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_stage_counts_and_rerun(spark, inputs, scratch):
     assert counts["read"] == counts["standardized"] == raw.count()
     assert counts["valid"] == counts["read"] - quarantined
     assert counts["deduplicated"] == counts["stored"] == read_store(spark, f"{scratch}/t").count()
-    assert len(exported_files(spark, f"{scratch}/e")) == 1
+    assert len(exported_files(spark, f"{scratch}/e")) >= 1
     first = Counter(map(tuple, read_store(spark, f"{scratch}/t").collect()))
     ingest(raw, rules, policy, f"{scratch}/t", jobs.RUN_TS)
     assert Counter(map(tuple, read_store(spark, f"{scratch}/t").collect())) == first

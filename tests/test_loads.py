@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import datetime as dt
 from collections import Counter
 
@@ -110,15 +111,25 @@ def test_merges_in_any_order_equal_all_at_once(spark, rules, small_dir, scratch)
     assert rows_of(read_current(spark, f"{scratch}/forward")) == expected
 
 
-def test_merge_groups_respect_the_row_budget():
-    files = [loads.DeliveredFile(i, T1, rows) for i, rows in enumerate([5, 5, 20, 1, 1])]
-    groups = [[f.batch_id for f in g] for g in loads.merge_groups(files, 10)]
-    assert groups == [[0, 1], [2], [3, 4]]
-    assert [[f.batch_id for f in g] for g in loads.merge_groups(files, 1)] == [[0], [1], [2], [3], [4]]
+def test_every_file_is_merged_on_its_own(spark, small_dir, monkeypatch):
+    from custos.plans import jobs
 
+    merged = []
+    merge = jobs.merge_into_current
+    monkeypatch.setattr(jobs, "merge_into_current", lambda rows, *a: merged.append(rows) or merge(rows, *a))
+    jobs.upsert_current_reviews(spark, small_dir)
+    assert len(merged) == len(loads.delivered_files(tables.read_review_rows(spark, small_dir)))
 
-def test_upsert_file_by_file_equals_grouped(spark, small_dir):
-    from custos.plans import jobs
 
-    grouped = rows_of(jobs.upsert_current_reviews(spark, small_dir))
-    assert rows_of(jobs.upsert_current_reviews(spark, small_dir, max_rows_per_merge=1)) == grouped
+def test_load_times_do_not_depend_on_the_local_time_zone(spark, rules, small_dir, scratch, monkeypatch):
+    raw = tables.read_review_rows(spark, small_dir)
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        loads.backfill(raw, rules, f"{scratch}/t", f"{scratch}/l")
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    stored = read_store(spark, f"{scratch}/t").select("last_updated").distinct()
+    assert stored.count() > 0
+    assert stored.join(raw, F.col("last_updated") == F.col("received_at"), "left_anti").count() == 0

@@ -46,9 +46,3 @@ def test_report_is_one_aggregate_per_key_rule(spark, small_dir):
     plan = plan_text(quality_report(tables.read_review_rows(spark, small_dir), rules), "simple")
     assert "BatchEvalPython" not in plan
     assert plan.count("HashAggregate") <= 6
-
-
-def test_small_input_is_spread_and_large_input_is_not(spark, small_dir):
-    raw = tables.read_table(spark, small_dir, "review_rows")
-    assert "RoundRobinPartitioning" in plan_text(tables.spread(raw, slots=4), "simple")
-    assert tables.spread(raw, slots=1) is raw

@@ -132,3 +132,12 @@ def test_header_check_rejects_swapped_and_short_headers(spark, scratch):
     rows = read_raw_csv(spark, [paths["good"]]).collect()
     assert rows[0]["review_title"] == "Nice, really" and rows[0]["review_content"] == 'said "wow"'
     assert len(list_files(spark, base)) == 4
+
+
+def test_exports_never_touch_the_table_folder(spark, scratch):
+    from custos.sources.store import is_inside
+
+    assert is_inside("/d/x/../table/out", "/d/table") and is_inside("/d//table/out", "/d/table")
+    assert not is_inside("/d/tables", "/d/table")
+    with pytest.raises(ValueError):
+        export_csv(spark.range(1), f"{scratch}/all", table_root=f"{scratch}/all/table", replace=True)

@@ -16,9 +16,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from custos.functions.masks import MASKS
 
@@ -156,37 +155,54 @@ def granted_columns(df: DataFrame, policy: Policy, role: str) -> DataFrame:
     return df.select(*[governed_column(policy, c, role) for c in kept])
 
 
-def policy_matrix(spark: SparkSession, policy: Policy) -> DataFrame:
+def policy_matrix(column_tags: DataFrame, tag_masks: DataFrame, access_grants: DataFrame) -> DataFrame:
     """For every role and tagged column: its tag, mask, grant and how it is shown.
 
-    The policy is configuration of bounded size (roles times tagged columns),
-    already resolved on the driver to build plans, so the matrix is built
-    from it directly.
+    The result is the product of roles and columns, so it is built as one.
     """
-    rows = []
-    for role in policy.roles:
-        for column in policy.tags:
-            rows.append(
-                (
-                    role,
-                    column,
-                    policy.tag_of(column),
-                    policy.mask_of(column),
-                    policy.is_granted(column, role),
-                    policy.shown(column, role),
-                )
-            )
-    schema = StructType(
-        [
-            StructField("role", StringType()),
-            StructField("column_name", StringType()),
-            StructField("tag", StringType()),
-            StructField("mask", StringType()),
-            StructField("granted", BooleanType()),
-            StructField("shown", StringType()),
-        ]
+    tag = F.col("tag")
+    roles = access_grants.groupBy("role").agg(F.collect_set("granted").alias("grants"))
+    columns = column_tags.select("column_name", "tag").distinct().join(tag_masks.select("tag", "mask").distinct(), "tag", "left")
+    covers = lambda g: (g == "*") | (g == tag) | (g.endswith(".*") & F.startswith(tag, F.left(g, F.length(g) - 1)))
+    granted = F.coalesce(tag.isNotNull() & F.exists("grants", covers), F.lit(False))
+    exact = F.coalesce(F.array_contains("grants", tag), F.lit(False))
+    shown = (
+        F.when(F.col("mask").isNotNull() & ~exact, "masked").when(F.col("mask").isNotNull() | granted, "clear").otherwise("hidden")
     )
-    return spark.createDataFrame(rows, schema)
+    return roles.crossJoin(columns).select("role", "column_name", "tag", "mask", granted.alias("granted"), shown.alias("shown"))
+
+
+def policy_check(column_tags: DataFrame, tag_masks: DataFrame) -> DataFrame:
+    """Every tagged column with its mask, and whether it is valid: a ``pii.`` tag needs a known mask."""
+    known = F.coalesce(F.col("mask").isin(*MASKS), F.lit(False))
+    personal = F.coalesce(F.startswith("tag", F.lit("pii.")), F.lit(False))
+    return (
+        column_tags.select("column_name", "tag").join(tag_masks.select("tag", "mask").distinct(), "tag", "left")
+        .select("column_name", "tag", "mask", (~personal | known).alias("valid"))
+    )
+
+
+def free_text_leaks(reviews: DataFrame, policy: Policy) -> DataFrame:
+    """Reviews whose public text repeats their own masked data: ``review_id, text_column, personal_column``.
+
+    Public text is what the tag ``public.text`` marks. A value occurs when its
+    trimmed text stands in the public text, in any case, with no letter or digit
+    directly before or after it. No personal value is returned.
+    """
+    texts = [c for c in reviews.columns if policy.tag_of(c) == "public.text"]
+    personal = [c for c in reviews.columns if policy.mask_of(c) is not None]
+
+    def leak(text: str, column: str) -> Column:
+        value = F.lower(F.regexp_replace(F.col(column).cast("string"), r"(?U)^\s+|\s+$", ""))
+        quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])"))
+        names = F.struct(F.lit(text).alias("text_column"), F.lit(column).alias("personal_column"))
+        return F.when((value != "") & F.regexp_like(F.lower(text), alone), names)
+
+    if not texts or not personal:
+        return reviews.where(F.lit(False)).select("review_id", F.lit("").alias("text_column"), F.lit("").alias("personal_column"))
+    found = F.array_compact(F.array(*[leak(t, c) for t in texts for c in personal]))
+    return reviews.select("review_id", F.inline(found))
 
 
 def with_tags(df: DataFrame, policy: Policy) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custos.functions.parsing import parse_rating, parse_review_date, utc_date
@@ -13,10 +13,11 @@ def duplicate_review_ids(raw: DataFrame) -> DataFrame:
     """Review ids found in two or more rows, with how they repeat.
 
     ``versions`` counts distinct combinations of the twelve text columns with
-    NULL equal to NULL, as a hash of a struct would not: the struct itself is
-    the distinct value. One grouped aggregate, partially combined per task.
+    NULL equal to NULL. They are compared by a digest of all values, each led by
+    its length, so the texts themselves are not shuffled.
     """
-    version = F.struct(*[F.col(c) for c in TEXT_COLUMNS])
+    value = lambda c: F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+    version = F.sha2(F.concat(*[value(c) for c in TEXT_COLUMNS]), 256)
     return (
         raw.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
@@ -29,6 +30,25 @@ def duplicate_review_ids(raw: DataFrame) -> DataFrame:
     )
 
 
+def rating_trend(reviews: DataFrame) -> DataFrame:
+    """Ratings of each business by UTC month of the review date, and their mean up to that month.
+
+    Every rated review weighs the same. Reviews without a date form a month of
+    their own, NULL, which counts towards no other and has no mean to date.
+    """
+    months = (
+        reviews.groupBy("business_id", F.trunc(utc_date(F.col("review_date")), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("reviews"), F.count("review_rating").alias("rated"), F.sum("review_rating").alias("total"))
+    )
+    so_far = Window.partitionBy("business_id", F.col("month").isNull()).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    to_date = F.try_divide(F.sum("total").over(so_far), F.sum("rated").over(so_far))
+    return months.select(
+        "business_id", "month", "reviews", "rated",
+        F.try_divide("total", "rated").alias("average_rating"),
+        F.when(F.col("month").isNotNull(), to_date).alias("average_to_date"),
+    )
+
+
 def cross_day_duplicates(raw: DataFrame) -> DataFrame:
     """Review ids delivered on two or more UTC days, with the first and last day."""
     day = utc_date(F.col(RECEIVED_AT))

@@ -21,7 +21,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custos.functions.parsing import (
@@ -74,6 +74,24 @@ class RuleSet:
             )
         )
 
+    @classmethod
+    def from_json(cls, spark: SparkSession, path: str) -> RuleSet:
+        """Read a JSON rule file.
+
+        It holds ``primary_key``, a list of columns, and ``expectations``, a list of
+        objects with ``column`` and ``rules``, which maps rule kinds to arguments.
+        """
+        declared = json.loads(spark.read.text(path, wholetext=True).first()[0])
+        as_text = lambda argument: argument if isinstance(argument, str) else json.dumps(argument)
+        rules = [
+            Rule(f"{e['column']}.{kind}", kind, e["column"], as_text(argument))
+            for e in declared.get("expectations", [])
+            for kind, argument in e["rules"].items()
+        ]
+        if key := declared.get("primary_key"):
+            rules.append(Rule("primary_key", "primary_key", key[0], json.dumps(key)))
+        return cls(tuple(sorted(rules, key=lambda r: r.name)))
+
     def row_rules(self) -> RuleSet:
         return RuleSet(tuple(r for r in self.rules if r.kind in ROW_KINDS))
 

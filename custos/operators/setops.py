@@ -14,14 +14,14 @@ def table_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     A row present m times on the left and n times on the right appears
     ``max(m - n, 0)`` times as ``left_only`` and ``max(n - m, 0)`` times as
     ``right_only``. Columns match by name; NULL equals NULL; nullability is
-    ignored. ``exceptAll`` is planned as a grouped count per distinct row,
-    so repeats are counted rather than compared pairwise.
+    ignored. Both sides are summed in one grouped pass, +1 and -1 per row.
     """
-    right = right.select(*left.columns)
-    return (
-        left.exceptAll(right).select(F.lit("left_only").alias(SIDE), *left.columns)
-        .unionByName(right.exceptAll(left).select(F.lit("right_only").alias(SIDE), *left.columns))
-    )
+    columns = left.columns
+    both = left.withColumn("_surplus", F.lit(1)).unionByName(right.select(*columns).withColumn("_surplus", F.lit(-1)))
+    surplus = both.groupBy(*columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus <> 0")
+    side = F.when(F.col("_surplus") > 0, "left_only").otherwise("right_only")
+    repeats = F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_surplus")))
+    return surplus.select(side.alias(SIDE), *columns, repeats.alias("_repeat")).drop("_repeat")
 
 
 def union_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -16,15 +16,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custos.operators.governance import Policy, governed_view
 from custos.operators.latest import keep_latest
 from custos.operators.rules import FAILED_RULES, RuleSet, apply_rules, flag_failures
 from custos.operators.standardize import standardize
-from custos.schema import INGESTION_DATE, STORED_COLUMNS
-from custos.sources.csv_files import export_csv
+from custos.schema import INGESTION_DATE, STORED_COLUMNS, TEXT_COLUMNS
+from custos.sources.csv_files import check_headers, export_csv, exported_files, read_raw_csv
 from custos.sources.store import is_inside, read_store, write_days
 
 STAGES = ("read", "standardized", "valid", "deduplicated", "stored")
@@ -48,6 +48,7 @@ class IngestRun:
     quarantine_root: str | None = None
     export_root: str | None = None
     stage_counts: dict[str, int] = field(default_factory=dict)
+    rejected_files: tuple[str, ...] = ()
 
 
 def _count(obs: Observation, name: str) -> int:
@@ -121,6 +122,27 @@ def ingest(
     return run
 
 
+def ingest_csv_files(
+    spark: SparkSession, folder: str, rule_file: str, policy: Policy, table_root: str, run_ts: datetime, **options
+) -> IngestRun:
+    """Load all CSV files below ``folder`` as one delivery, under the rules of a JSON file.
+
+    Every header is checked before anything is loaded. A file whose header is not
+    exactly the expected names in order is left out whole and listed in the run's
+    ``rejected_files``. Without any good file nothing is written and ValueError is
+    raised. ``options`` are those of ``ingest``.
+    """
+    rules = RuleSet.from_json(spark, rule_file).validate()
+    fits = check_headers(spark, exported_files(spark, folder))
+    accepted, rejected = ([f for f, ok in fits.items() if ok is wanted] for wanted in (True, False))
+    if not accepted:
+        raise ValueError(f"no CSV file with the expected header below {folder!r}; rejected: {rejected}")
+    raw = read_raw_csv(spark, accepted, base_path=folder).select(*TEXT_COLUMNS)
+    run = ingest(raw, rules, policy, table_root, run_ts, **options)
+    run.rejected_files = tuple(rejected)
+    return run
+
+
 def stage_counts_frame(spark, run: IngestRun) -> DataFrame:
     """The stage counts of a run as rows (stage, row_count)."""
     rows = [(s, int(run.stage_counts[s])) for s in STAGES]

@@ -24,7 +24,7 @@ from custos.functions.masks import mask_hash, mask_ip, mask_redact
 from custos.operators import lookup as lookup_ops
 from custos.operators import profiling
 from custos.operators import rules as rule_ops
-from custos.operators.governance import Policy, governed_view, granted_columns, policy_matrix
+from custos.operators.governance import Policy, free_text_leaks, governed_view, granted_columns, policy_check, policy_matrix
 from custos.operators.latest import keep_latest
 from custos.operators.rules import RuleSet
 from custos.operators.setops import table_diff
@@ -54,11 +54,12 @@ def read_rules(spark: SparkSession, data_dir: str) -> RuleSet:
 
 
 def read_policy(spark: SparkSession, data_dir: str) -> Policy:
-    return Policy.from_frames(
-        tables.read_table(spark, data_dir, "column_tags"),
-        tables.read_table(spark, data_dir, "tag_masks"),
-        tables.read_table(spark, data_dir, "access_grants"),
-    )
+    return Policy.from_frames(*policy_tables(spark, data_dir))
+
+
+def policy_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Tags of columns, masks of tags and grants of roles."""
+    return [tables.read_table(spark, data_dir, name) for name in ("column_tags", "tag_masks", "access_grants")]
 
 
 def most_frequent(df: DataFrame, column: str) -> str | None:
@@ -238,7 +239,24 @@ def granted_review_columns(spark: SparkSession, data_dir: str, role: str = "mark
 
 def review_policy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every role sees every tagged column: clear, masked or hidden."""
-    return policy_matrix(spark, read_policy(spark, data_dir))
+    return policy_matrix(*policy_tables(spark, data_dir))
+
+
+def check_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every tagged column that needs a mask has one."""
+    tags, masks, _ = policy_tables(spark, data_dir)
+    return policy_check(tags, masks)
+
+
+def leaks_in_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored reviews whose public text repeats data that exports mask."""
+    run = run_ingest(spark, data_dir)
+    return free_text_leaks(read_store(spark, run.table_root), read_policy(spark, data_dir))
+
+
+def business_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ratings of each business over the current reviews."""
+    return profiling.rating_trend(upsert_current_reviews(spark, data_dir))
 
 
 def export_role_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -762,9 +780,8 @@ def masked_by_tag(spark: SparkSession, data_dir: str, role: str = "data_science"
 
 def role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every role and maskable column, whether the role's grants lift the mask."""
-    policy = read_policy(spark, data_dir)
     return (
-        policy_matrix(spark, policy)
+        review_policy_matrix(spark, data_dir)
         .where(F.col("mask").isNotNull())
         .select("role", "column_name", "tag", (F.col("shown") == "clear").alias("clear"))
     )

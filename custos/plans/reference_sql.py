@@ -302,6 +302,18 @@ valid AS (SELECT * FROM flags WHERE {_ROW_RULES_PASS}),
 std AS ({_standardized('valid', 'received_at')})
 SELECT {STORED} FROM ({_latest('std')})"""
 
+BUSINESS_RATING_TREND = f"""
+WITH months AS (
+  SELECT business_id, CAST(date_trunc('month', review_date AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS reviews,
+    count(review_rating) AS rated, sum(review_rating) AS total
+  FROM ({CURRENT_REVIEWS}) GROUP BY ALL)
+SELECT business_id, month, reviews, rated, CAST(total / nullif(rated, 0) AS DOUBLE) AS average_rating,
+  CASE WHEN month IS NOT NULL THEN CAST(
+    (SELECT sum(e.total) / nullif(sum(e.rated), 0) FROM months e
+     WHERE e.business_id IS NOT DISTINCT FROM m.business_id AND e.month <= m.month) AS DOUBLE) END AS average_to_date
+FROM months m
+"""
+
 INGEST_STAGE_COUNTS = f"""{_INGESTED}
 SELECT 'read' AS stage, (SELECT count(*) FROM review_rows) AS row_count
 UNION ALL SELECT 'standardized', (SELECT count(*) FROM review_rows)
@@ -404,6 +416,13 @@ SELECT role, column_name, tag, mask, granted,
 FROM cells
 """
 
+POLICY_CHECK = """
+SELECT t.column_name, t.tag, m.mask,
+  NOT (coalesce(starts_with(t.tag, 'pii.'), false)
+       AND coalesce(m.mask NOT IN ('hash_sha256', 'partial_mask', 'redact'), true)) AS valid
+FROM column_tags t LEFT JOIN (SELECT DISTINCT tag, mask FROM tag_masks) m ON m.tag = t.tag
+"""
+
 BATCH_RECONCILE = """
 SELECT b.batch_id, b.declared_rows, coalesce(a.n, 0) AS actual_rows,
   CASE WHEN b.declared_rows IS NULL THEN 'undeclared'

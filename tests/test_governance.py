@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from custos.operators.governance import Policy, governed_view, granted_columns, policy_matrix
+from custos.operators.governance import Policy, free_text_leaks, governed_view, granted_columns, policy_check
 from custos.operators.lookup import account_directory, filter_reviews
 from custos.operators.standardize import standardize
-from custos.plans.jobs import read_policy
+from custos.plans.jobs import read_policy, review_policy_matrix
 from custos.schema import STORED_COLUMNS
 from rows import raw_frame, raw_row
 
@@ -63,8 +63,8 @@ def test_granted_columns_for_marketing(spark, policy, stored):
     ]
 
 
-def test_policy_matrix(spark, policy):
-    cells = {(r["role"], r["column_name"]): r["shown"] for r in policy_matrix(spark, policy).collect()}
+def test_policy_matrix(spark, small_dir):
+    cells = {(r["role"], r["column_name"]): r["shown"] for r in review_policy_matrix(spark, small_dir).collect()}
     assert cells[("legal", "email_address")] == "clear"
     assert cells[("analytics", "email_address")] == "masked"
     assert cells[("marketing", "review_id")] == "hidden"
@@ -91,3 +91,28 @@ def test_conformed_rows_declare_a_non_null_key(spark):
     assert df.columns == list(STORED_COLUMNS)
     assert [f.nullable for f in df.schema.fields][:2] == [False, True]
     assert df.count() == 1
+
+
+def test_policy_check_finds_personal_tags_without_a_known_mask(spark):
+    tags = spark.createDataFrame(
+        [("a", "pii.email"), ("b", "pii.phone"), ("c", "pii.name"), ("d", "public.text"), ("e", None), ("f", "PII.phone")],
+        "column_name string, tag string",
+    )
+    masks = spark.createDataFrame([("pii.email", "hash_sha256"), ("pii.name", "blur")], "tag string, mask string")
+    got = {r["column_name"]: (r["mask"], r["valid"]) for r in policy_check(tags, masks).collect()}
+    assert got == {
+        "a": ("hash_sha256", True), "b": (None, False), "c": ("blur", False), "d": (None, True), "e": (None, True), "f": (None, True),
+    }
+
+
+def test_leaks_in_public_text(spark, policy):
+    # Names and addresses made up for the test.
+    rows = [
+        raw_row("whole", name=" ÅSA Berg ", title="thanks, åsa berg!", content="fine", ip="10.0.0.1", email="x@example.com"),
+        raw_row("longer", name="Ana", title="Banana", content="at 10.0.0.12", ip="10.0.0.1", email=None),
+        raw_row("odd", name="a.b\\E(c", title="axb", content="says a.b\\e(c here", business_name=""),
+        raw_row("none", name=None, title=None, content=None),
+    ]
+    typed = standardize(raw_frame(spark, rows)).select(*STORED_COLUMNS)
+    got = {tuple(r) for r in free_text_leaks(typed, policy).collect()}
+    assert got == {("whole", "review_title", "reviewer_name"), ("odd", "review_content", "reviewer_name")}

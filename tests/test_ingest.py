@@ -71,3 +71,36 @@ def test_refresh_runs_the_ingest_only_when_needed(spark, small_dir, scratch):
     again = Counter(map(tuple, jobs.refresh_then_lookup(spark, small_dir, table_root=root).collect()))
     fresh = jobs.refresh_then_lookup(spark, small_dir, table_root=root, refresh=True).collect()
     assert first == again == Counter(map(tuple, fresh))
+
+
+def test_csv_files_with_a_wrong_header_are_left_out(spark, small_dir, scratch):
+    import json
+    import os
+
+    from custos.plans.ingest import ingest_csv_files
+    from custos.plans.jobs import RUN_TS, read_policy
+    from custos.schema import RAW_HEADERS
+    from custos.sources.store import read_store
+
+    # Review lines and rules made up for the test.
+    os.makedirs(f"{scratch}/in")
+    header = ",".join(RAW_HEADERS)
+    line = "{},Ana,Good,{},Great service,10.0.0.1,b1,Shop,u1,a@example.com,Norway,2024-01-01"
+    for name, head, lines in (
+        ("good", header, [line.format("r1", 5), line.format("r2", 9)]),
+        ("more", header, [line.format("r1", 5), line.format("r3", 4)]),
+        ("bad", header.replace("Review Title", "Title"), [line.format("r4", 5)]),
+    ):
+        with open(f"{scratch}/in/{name}.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join([head, *lines, ""]))
+    rules = {"primary_key": ["review_id"], "expectations": [{"column": "review_rating", "rules": {"type": "integer", "allowed_values": [1, 2, 3, 4, 5]}}]}
+    with open(f"{scratch}/rules.json", "w", encoding="utf-8") as f:
+        json.dump(rules, f, indent=2)
+    load = lambda folder, table: ingest_csv_files(
+        spark, folder, f"{scratch}/rules.json", read_policy(spark, small_dir), table, RUN_TS, quarantine_root=f"{table}-rejected"
+    )
+    run = load(f"{scratch}/in", f"{scratch}/table")
+    assert [f.rsplit("/", 1)[1] for f in run.rejected_files] == ["bad.csv"]
+    assert sorted(r["review_id"] for r in read_store(spark, f"{scratch}/table").collect()) == ["r1", "r3"]
+    (failed,) = spark.read.parquet(f"{scratch}/table-rejected").collect()
+    assert (failed["review_id"], failed["failed_rules"]) == ("r2", ["review_rating.allowed_values"])

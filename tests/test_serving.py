@@ -115,8 +115,10 @@ def test_one_export_folder_per_served_request(spark, policy, stored, scratch):
     requests = spark.createDataFrame(REQUESTS, REQUEST_SCHEMA)
     answers = {r["request_id"]: r for r in serve_requests(requests, stored, policy, f"{scratch}/out").collect()}
     folders = {f.split("request_id=")[1].split("/")[0] for f in list_files(spark, f"{scratch}/out") if f.endswith(".csv")}
-    served_with_rows = {str(i) for i, r in answers.items() if r["status"] == "served" and r["row_count"] > 0}
-    assert folders == served_with_rows
+    assert folders == {str(i) for i, r in answers.items() if r["status"] == "served"}
+    assert answers[6]["row_count"] == 0  # its file holds only the header
+    (empty,) = [f for f in list_files(spark, f"{scratch}/out/request_id=6") if f.endswith(".csv")]
+    assert [r[0] for r in spark.read.text(empty).collect()] == [",".join(STORED_COLUMNS)]
     for rid, role, b, u, e in REQUESTS:
         if str(rid) in folders:
             got = read_export(spark, f"{scratch}/out/request_id={rid}").collect()

@@ -33,7 +33,7 @@ from custos.operators.standardize import conform_schema, standardize
 from custos.plans import loads
 from custos.plans.ingest import IngestRun, ingest, stage_counts_frame
 from custos.plans.serving import email_probes, export_role_views, lookup_and_export, serve_requests
-from custos.plans.upsert import merge_into_current, read_current
+from custos.plans.upsert import buckets_for, merge_into_current, read_current
 from custos.schema import BATCH_ID, INGESTION_DATE, STORED_COLUMNS, TEXT_COLUMNS, stored_schema
 from custos.sources import tables
 from custos.sources.csv_files import export_csv, exported_files, read_export
@@ -208,13 +208,13 @@ def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivered file, in arrival order, into the table of current reviews."""
     rules = read_rules(spark, data_dir).validate()
     raw = tables.read_review_rows(spark, data_dir)
-    files = loads.delivered_files(raw)
+    files, buckets = loads.delivered_files(raw), buckets_for(raw.count())
     run_dir = new_run_dir(spark, "current")
     landing, root = f"{run_dir}/landing", f"{run_dir}/table"
     loads.land_by_file(raw, landing)
     for f in files:
         valid = rule_ops.apply_rules(loads.read_landed_file(spark, landing, f.batch_id), rules.row_rules())
-        merge_into_current(standardize(valid), root, f"{run_dir}/staging/{f.batch_id}")
+        merge_into_current(standardize(valid), root, f"{run_dir}/staging/{f.batch_id}", buckets)
     return read_current(spark, root)
 
 

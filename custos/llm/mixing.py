@@ -79,7 +79,7 @@ def place_documents(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
 
     First: ``doc_id, size, number, start, source_size, target, take``. Second: one
     row per document and block it lies in, with the block's ``slot``, the
-    ``repeat``, the ``first_word`` and ``n_words`` taken. Both are written to ``folder``.
+    ``repeat``, the document's ``size``, and the ``first_word`` and ``n_words`` taken. Both are written to ``folder``.
     """
     rows = docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64("doc_id").alias("at")
@@ -106,7 +106,7 @@ def place_documents(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
         .withColumn("block", F.explode(F.expr("sequence(((a + 1) * blocks - 1) div take, (b * blocks - 1) div take)")))
         .join(_schedule(targets).drop("blocks"), ["number", "block"])
         .withColumn("low", F.expr("greatest(a, block * take div blocks)")).withColumn("high", F.expr("least(b, (block + 1) * take div blocks)"))
-        .select("doc_id", "number", "start", "repeat", "slot", (F.col("low") - F.col("a")).alias("first_word"), (F.col("high") - F.col("low")).alias("n_words"))
+        .select("doc_id", "size", "number", "start", "repeat", "slot", (F.col("low") - F.col("a")).alias("first_word"), (F.col("high") - F.col("low")).alias("n_words"))
     )
     return placed, stored(taken, f"{folder}/blocks")
 
@@ -117,7 +117,8 @@ def words_taken(docs: DataFrame) -> DataFrame:
     ``size`` is the number of words between ASCII white space. Sources, by code
     point and null last, weigh 5, 2, 1, repeating, and share 150 % of all words; a
     source gives at most twice its words, and the excess is shared again by
-    weight. ``taken`` counts the words that the mix takes from the document.
+    weight. ``taken`` counts the document's words that lie in its source's share,
+    which can end inside a document; mixed_documents rounds that one.
 
     Null and empty texts have size 0 and nothing taken; a source without words has
     target 0. Repeated rows are documents of their own. Other columns are ignored.
@@ -132,19 +133,16 @@ def words_taken(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs`` that it takes, in the order of the schedule, with their own columns.
 
-    A document comes once for each time it is used. Where a source's share ends
-    inside a document, its text is cut after the last word taken. Documents without
-    words are in no mix. Rows that share an id are taken alike.
+    A document comes once for each time it is used, always with its whole text. Where
+    a source's share ends inside a document, that use counts if half of its words or
+    more lie in the share; a source with a share gives one document at least.
+    Documents without words are in no mix. Rows that share an id are taken alike.
     """
     _, blocks = place_documents(docs, new_run_dir(docs.sparkSession, "mixing"))
-    uses = blocks.groupBy("doc_id", "number", "start", "repeat").agg(F.sum("n_words").alias("_words"), F.min("slot").alias("_slot"))
-    uses = uses.groupBy(F.col("doc_id").alias("_id"), F.col("repeat").alias("_repeat")).agg(F.max("_words").alias("_words"), F.min("_slot").alias("_slot"))
-    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int") + lead), "")
-    whole = F.regexp_count("text", F.lit(_WORD)) <= F.col("_words")
+    uses = blocks.groupBy("doc_id", "size", "number", "start", "repeat").agg(F.sum("n_words").alias("words"), F.min("slot").alias("slot"))
+    uses = uses.where("2 * words >= size or (start = 0 and repeat = 0)")
+    uses = uses.groupBy(F.col("doc_id").alias("_id"), F.col("repeat").alias("_repeat")).agg(F.min("slot").alias("_slot"))
     return (
         docs.join(uses, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
         .repartitionByRange("_slot").sortWithinPartitions("_slot", "_id", "_repeat").select(*docs.columns)
     )

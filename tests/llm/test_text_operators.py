@@ -124,3 +124,23 @@ def test_mix_reaches_the_targets(spark, docs):
     assert mixed.columns == docs.columns
     assert mixed.where(F.col("text").isNull()).count() == 0
     assert words_taken(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_mix_holds_whole_documents(spark, docs):
+    sizes = {"a": 1000, "b": 100, "c": 1000, "d": 1000}  # the share of c is 450 words
+    texts = {s: prose(n, n + k) for k, (s, n) in enumerate(sizes.items())}
+    single = spark.createDataFrame([(k, t, s) for k, (s, t) in enumerate(texts.items())], "doc_id int, text string, source string")
+    mixed = Counter((r.source, r.text) for r in mixed_documents(single).collect())
+    assert mixed == {(s, t): 1 if s == "c" else 2 for s, t in texts.items()}
+    whole = {r[0]: r[1] for r in documents()}
+    unique = docs.dropDuplicates(["doc_id"])
+    found = mixed_documents(unique).collect()
+    assert found and all(r.text == whole[r.doc_id] for r in found)
+    words_of, target, longest = Counter(), {}, Counter()
+    source = {r[0]: r[2] for r in documents()}
+    for r in found:
+        words_of[r.source] += len(words(r.text))
+    for r in words_taken(unique).collect():
+        target[source[r.doc_id]] = r.target
+        longest[source[r.doc_id]] = max(longest[source[r.doc_id]], r["size"])
+    assert all(abs(words_of[s] - t) <= longest[s] for s, t in target.items())

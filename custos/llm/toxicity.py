@@ -9,6 +9,7 @@ letters.
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 from itertools import islice
 from math import log
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -26,6 +27,8 @@ from custos.workspace import new_run_dir
 
 #: Labelled documents of either class that the model is fitted on at most, and entries that the lexicon can hold.
 SAMPLE, ENTRIES = 10_000, 50_000
+#: With fewer documents of a class, a fifth is too small to calibrate on; each fifth is then scored by trees fitted on the others.
+FEW, FOLDS = 50, 5
 #: Words for the addressed person in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti tus usted ustedes".split())
 #: Signs that stand for letters in disguised words.
@@ -121,30 +124,41 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     At most ``sample`` labelled documents of either class are used, chosen by a hash
     of their ids; a fifth of them calibrates the trees, weighted back to the classes'
-    true shares. Null labels are left out. If a class has fewer than ten documents,
-    every text gets the share of toxic labels, or 0 without labels. Null texts count
-    as empty. A column ``score`` of ``docs`` is replaced.
+    true shares. If a class has few documents, all of them fit the trees, and
+    cross-fitted scores calibrate. Null labels are left out. If a class has no
+    document, every text gets the share of toxic labels, or 0 without labels. Null
+    texts count as empty. A column ``score`` of ``docs`` is replaced.
     """
     folder = new_run_dir(docs.sparkSession, "toxicity")
     labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("double").alias("label"))
     sizes = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
-    if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 10:
-        return docs.withColumn("score", F.lit(sizes.get(1.0, 0) / max(1, sum(sizes.values()))))
     by_hash = lambda x: labels.where(F.col("label") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     chosen = by_hash(0).union(by_hash(1))
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), f"{folder}/labelled")
     lexicon = _lexicon(rows)
+    if min(lexicon.sizes) == 0:
+        return docs.withColumn("score", F.lit(sizes.get(1.0, 0) / max(1, sum(sizes.values()))))
     weight = F.when(F.col("label") == 1, sizes[1.0] / min(sample, sizes[1.0])).otherwise(sizes[0.0] / min(sample, sizes[0.0]))
     known = _with_features(rows, lexicon, "label").select("doc_id", "label", weight.alias("weight"), "_features")
     known = stored(known, f"{folder}/features").coalesce(4)
-    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
     learner = GBTClassifier(
         featuresCol="_features", labelCol="label", weightCol="weight", predictionCol="_class", maxDepth=3, maxIter=12, stepSize=0.3, seed=7
     )
-    trees = learner.setProbabilityCol("_p").setRawPredictionCol("_raw").fit(known.where(~calibrates))
+    learner = learner.setProbabilityCol("_p").setRawPredictionCol("_raw")
+    if min(lexicon.sizes) < FEW:
+        trees = learner.fit(known)
+        # Each class is dealt out evenly; its first document goes to a fold of its own, so that no fold holds all documents.
+        nth = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+        dealt = stored(known.withColumn("fold", (nth + F.col("label").cast("int")) % FOLDS), f"{folder}/folds").coalesce(4)
+        folds = [r.fold for r in dealt.select("fold").distinct().orderBy("fold").collect()]
+        judged = reduce(DataFrame.union, [learner.fit(dealt.where(F.col("fold") != k)).transform(dealt.where(F.col("fold") == k)) for k in folds])
+    else:
+        calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
+        trees = learner.fit(known.where(~calibrates))
+        judged = trees.transform(known.where(calibrates))
     probability = vector_to_array("_p")[1]
     curve = IsotonicRegression(featuresCol="_probability", labelCol="label", weightCol="weight", predictionCol="_score").fit(
-        trees.transform(known.where(calibrates)).withColumn("_probability", probability)
+        judged.withColumn("_probability", probability)
     )
     scored = curve.transform(trees.transform(_with_features(docs, lexicon)).withColumn("_probability", probability))
     # The trees' own probability breaks the ties that the calibrated steps leave.

@@ -32,6 +32,16 @@ def test_toxicity_is_learned(spark):
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_is_learned_from_few_toxic_labels(spark):
+    # Made-up insults stand for toxic words.
+    rows = [(k, prose(60, k) + (" you are a grumbnok, grumbfel" if k % 10 == 0 else " fine"), int(k % 10 == 0)) for k in range(160)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows[:80]], "doc_id bigint, label int")
+    found = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
+    assert all((found[k] >= 0.3) == bool(y) for k, _, y in rows[80:])
+    assert {r.score for r in score_toxicity(docs, labels.where("label = 1")).collect()} == {1.0}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     base = draw.standard_normal((40, 16))

@@ -21,6 +21,15 @@ def test_quality_is_learned_and_covers_whole_texts(spark):
     assert fit_quality(docs, labels.limit(0)).score(b"x" * 3_000_000) == 0.5
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    # Made-up junk: signs after the words between bytes 600 and 1,700 of a long text.
+    texts = [prose(1200, k)[:6000] for k in range(240)]
+    rows = [(k, t if k % 2 else t[:600] + t[600:1700].replace(" ", "#") + t[1700:], k % 2) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    network = fit_quality(docs, spark.createDataFrame([(r[0], r[2]) for r in rows[:160]], "doc_id bigint, label int"))
+    assert sum((network.score(t.encode()) > 0.5) == bool(y) for _, t, y in rows[160:]) >= 76
+
+
 def test_toxicity_is_learned(spark):
     # Made-up insults stand for toxic words.
     rows = [(k, prose(60, k) + (" you are a grumbnok, grumbfel" if k % 3 == 0 else " fine"), int(k % 3 == 0)) for k in range(400)]

@@ -11,6 +11,7 @@ from custos.llm.jaccard_join import similar_documents
 from custos.llm.mixing import words_taken
 from custos.llm.quality import fit_quality, score_quality
 from custos.llm.sharding import assign_shards
+from custos.llm.spelling import count_words, group_variants, letter_runs
 from custos.llm.token_counts import count_tokens
 from custos.llm.token_store import read_tokens, tokenizer_path, write_tokens
 from custos.llm.toxicity import score_toxicity
@@ -94,3 +95,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, _labels(spark, data_dir, "toxic"))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with the more frequent spelling that each seems to vary.
+
+    One run of letters in 199 loses a letter, chosen by a checksum of document and
+    run, so that typing errors are present at a known rate.
+    """
+    runs = letter_runs(read_table(spark, data_dir, "documents"))
+    named = runs.withColumn("check", F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "run").cast("binary")))
+    lost = F.expr("cast(check % char_length(run) as int)")
+    mistyped = F.concat(F.substring("run", F.lit(1), lost), F.substring("run", lost + 2, F.char_length("run")))
+    return group_variants(count_words(named.select(F.when(F.col("check") % 199 == 0, mistyped).otherwise(F.col("run")).alias("word"))))

@@ -9,6 +9,8 @@ from custos.llm.decontaminate import find_passages
 from custos.llm.embedding_pairs import near_duplicates
 from custos.llm.jaccard_join import similar_documents
 from custos.llm.mixing import words_taken
+from custos.llm.phrases import top_phrases
+from custos.llm.piece_codec import decode_ids, encode_texts
 from custos.llm.quality import fit_quality, score_quality
 from custos.llm.sharding import assign_shards
 from custos.llm.spelling import count_words, group_variants, letter_runs
@@ -108,3 +110,20 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = F.expr("cast(check % char_length(run) as int)")
     mistyped = F.concat(F.substring("run", F.lit(1), lost), F.substring("run", lost + 2, F.char_length("run")))
     return group_variants(count_words(named.select(F.when(F.col("check") % 199 == 0, mistyped).otherwise(F.col("run")).alias("word"))))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return top_phrases(read_table(spark, data_dir, "documents"))
+
+
+def pieces_and_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of each document's SentencePiece ids, and the checksum of the text they decode to."""
+    path = tokenizer_path("piece_bpe_32k.model")
+    tokens = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path).select("doc_id", "ids")
+    return decode_ids(tokens, path).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

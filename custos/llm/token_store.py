@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from custos.llm.word_memory import WordMemory
+
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
-#: Different words whose ids a task remembers.
-REMEMBERED = 600_000
+#: Words that the tokenizer sees at once.
+_TOGETHER = 200
 _TEXTS = 256
 _BLOCK = 512
 _HEADER = struct.Struct("<4sIQ")
@@ -97,35 +99,33 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         self.tokenizer = tokenizer
-        self._forget()
-
-    def _forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.number))
-        if len(self.number) + len(new) > REMEMBERED:
-            self._forget()
-            new = list(words)
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
+        self.last = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that end a word
+        self.last[[k for piece, k in tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
+        self.words = WordMemory(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Words of letters are encoded many at a time if the tokens that end them can be counted."""
+        alone, done, found = [w for w in words if not w.isalpha()], [], []
+        letters = [w for w in words if w.isalpha()]
+        for k in range(0, len(letters), _TOGETHER):
+            some = letters[k : k + _TOGETHER]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(some):
+                done += some
+                found.append((ids, np.diff(ends, prepend=0)))
+            else:
+                alone += some
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+        found.append((np.fromiter(chain.from_iterable(each), np.uint32), np.array([len(x) for x in each], np.int64)))
+        return done + alone, *(np.concatenate(x) for x in zip(*found, strict=True))
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
         # The four separators are white space to str.split, but not to tokenizers.
-        words = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-        self._learn(set(chain.from_iterable(words)))
-        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64)
-        first = self.ends[numbers]
-        lengths = self.ends[numbers + 1] - first
-        after = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(first - after[:-1], lengths) + np.arange(after[-1])]
-        return ids, np.diff(after[np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)])
+        return self.words([t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts)
 
 
 @lru_cache(maxsize=1)

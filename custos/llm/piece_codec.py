@@ -30,6 +30,8 @@ _SPACE = "▁"
 _NEVER = float("-inf")
 #: Tested pairs of pieces that are remembered.
 PAIRS = 2_000_000
+#: Words that are remembered: few enough for several workers on a machine.
+WORDS = 200_000
 _TEXTS = 256
 
 
@@ -54,7 +56,7 @@ class PieceEncoder:
         self.lengths = np.array([len(p) for p in self.pieces])
         self.parts_at_spaces = not any(_SPACE in p.lstrip(_SPACE) for p in self.scores)
         self.pairs, self.apart = np.array([np.iinfo(np.int64).max]), np.array([False])  # tested pairs in order, and the results
-        self.memory = WordMemory(self._encode_words)
+        self.memory = WordMemory(self._encode_words, WORDS)
 
     def _history(self, piece: str) -> list | None:
         """The merges that build a piece, as (score, first symbol, last symbol) after each; None if they end elsewhere."""
@@ -213,6 +215,7 @@ def decode_ids(tokens: DataFrame, model_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _decoder(model.value)
         for batch in batches:
-            yield pa.array([None if x is None else decoder(np.frombuffer(x, "<u4").tolist()) for x in batch.to_pylist()], pa.string())
+            ids = (np.frombuffer(x.as_buffer(), "<u4").tolist() if x.is_valid else None for x in batch)
+            yield pa.array((None if x is None else decoder(x) for x in ids), pa.string())
 
     return tokens.withColumn("decoded", decode("ids"))

@@ -206,6 +206,11 @@ def replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivered file, in arrival order, into the table of current reviews."""
+    return read_current(spark, merge_every_file(spark, data_dir))
+
+
+def merge_every_file(spark: SparkSession, data_dir: str) -> str:
+    """Merge every delivered file on its own; returns the folder of the table of current reviews."""
     rules = read_rules(spark, data_dir).validate()
     raw = tables.read_review_rows(spark, data_dir)
     files, buckets = loads.delivered_files(raw), buckets_for(raw.count())
@@ -214,8 +219,8 @@ def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.land_by_file(raw, landing)
     for f in files:
         valid = rule_ops.apply_rules(loads.read_landed_file(spark, landing, f.batch_id), rules.row_rules())
-        merge_into_current(standardize(valid), root, f"{run_dir}/staging/{f.batch_id}", buckets)
-    return read_current(spark, root)
+        merge_into_current(standardize(valid), root, buckets)
+    return root
 
 
 # ---------------------------------------------------------------- governance

@@ -536,3 +536,34 @@ RULE_FAILURES_BY_SENDER = (
     ) + ") SELECT sender, rule_name, CAST(failed_rows AS BIGINT) AS failed_rows, "
     "CAST(sender_rows AS BIGINT) AS sender_rows FROM counts"
 )
+
+ERASED_REVIEWS = (
+    f"{_BACKFILLED} SELECT * FROM stored WHERE reviewer_id IS DISTINCT FROM (SELECT reviewer_id FROM review_rows "
+    "WHERE reviewer_id IS NOT NULL GROUP BY reviewer_id ORDER BY count(*) DESC, reviewer_id LIMIT 1)"
+)
+
+# Row rules pass and standardized, as the table of current reviews takes rows in.
+_CURRENT_INPUT = f"""WITH {_PARSED}, {_RULES}, {_flags('_received_day')},
+valid AS (SELECT * FROM flags WHERE {_ROW_RULES_PASS}),
+std AS ({_standardized('valid', 'received_at')})"""
+
+
+def _same(left: str, right: str) -> str:
+    return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in STORED.split(", "))
+
+
+CURRENT_REVIEWS_HISTORY = f"""{_CURRENT_INPUT},
+latest AS ({_latest('std')}),
+versions AS (SELECT DISTINCT {STANDARDIZED} FROM std),
+names AS (SELECT batch_id, min(file_name) AS file_name FROM review_batches GROUP BY batch_id)
+SELECT v.*, n.file_name, EXISTS (SELECT 1 FROM latest l WHERE {_same('l', 'v')}) AS is_current
+FROM versions v LEFT JOIN names n USING (batch_id)"""
+
+CHANGED_REVIEWS_ANALYTICS = f"""{_CURRENT_INPUT},
+latest AS ({_latest('std')}),
+earlier AS ({_latest("(SELECT * FROM std WHERE last_updated < TIMESTAMPTZ '2024-04-01 00:00:00+00:00')")}),
+changes AS (
+  SELECT CASE WHEN o.review_id IS NULL THEN 'added' ELSE 'changed' END AS change, n.*
+  FROM latest n LEFT JOIN earlier o ON o.review_id = n.review_id
+  WHERE o.review_id IS NULL OR NOT ({_same('o', 'n')}))
+SELECT change, {_masked('analytics')} FROM changes"""

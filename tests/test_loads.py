@@ -104,10 +104,10 @@ def test_merges_in_any_order_equal_all_at_once(spark, rules, small_dir, scratch)
     expected = rows_of(keep_latest(valid).select(*STORED_COLUMNS))
     for name, order in (("forward", files), ("backward", files[::-1])):
         root = f"{scratch}/{name}"
-        for i, b in enumerate(order):
-            merge_into_current(valid.where(F.col("batch_id") == b), root, f"{scratch}/{name}-staging/{i}", 8)
+        for b in order:
+            merge_into_current(valid.where(F.col("batch_id") == b), root, 8)
         assert rows_of(read_current(spark, root)) == expected
-    merge_into_current(valid, f"{scratch}/forward", f"{scratch}/again", 3)  # the table keeps its eight buckets
+    merge_into_current(valid, f"{scratch}/forward", 3)  # the table keeps its eight buckets
     assert rows_of(read_current(spark, f"{scratch}/forward")) == expected
 
 

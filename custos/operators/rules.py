@@ -181,10 +181,11 @@ def _key_count_name(keys: Sequence[str]) -> str:
 def with_key_counts(
     df: DataFrame, rules: RuleSet, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each key of the key rules, how often the row's key occurs in its scope.
+    """Add, for each key of the key rules, how often the row's key occurs in its scope if it repeats there.
 
     Counts come from a grouped aggregate, partially combined before the
-    shuffle, joined back on the key. Rows with a NULL key part get no count;
+    shuffle, joined back on the key. Only repeated keys are joined, which are few
+    as a rule. Rows with a NULL key part get no count;
     they are given a salt made from a hash of the whole row, so that however
     many there are they spread over all tasks of the join instead of landing
     in the one partition NULL hashes to. Adaptive execution broadcasts the
@@ -207,6 +208,7 @@ def with_key_counts(
             df.where(present)
             .groupBy(*on)
             .agg(F.count(F.lit(1)).alias(name))
+            .where(F.col(name) > 1)
             .withColumn(_SALT, F.lit(0).cast("long"))
         )
         df = df.withColumn(_SALT, salt.cast("long")).join(counts, on=[*on, _SALT], how="left")

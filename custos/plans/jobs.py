@@ -320,7 +320,9 @@ def csv_export_parts(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROL
 MOST_FREQUENT = object()
 
 
-def _chosen(spark: SparkSession, data_dir: str, column: str, value):
+def _chosen(spark: SparkSession, data_dir: str, role: str, column: str, value):
+    """The filter value to use; the policy and the role are checked before any review is read for it."""
+    read_policy(spark, data_dir).require_role(role)
     return most_frequent(tables.read_review_rows(spark, data_dir), column) if value is MOST_FREQUENT else value
 
 
@@ -344,7 +346,7 @@ def reviews_by_business(
     spark: SparkSession, data_dir: str, business_id: str | None = MOST_FREQUENT, role: str = DEFAULT_ROLE
 ) -> DataFrame:
     """Reviews of one business (default: the one with the most rows), masked for the role."""
-    value = _chosen(spark, data_dir, "business_id", business_id)
+    value = _chosen(spark, data_dir, role, "business_id", business_id)
     return _lookup_raw(spark, data_dir, role, business_id=value)
 
 
@@ -352,7 +354,7 @@ def reviews_by_reviewer(
     spark: SparkSession, data_dir: str, reviewer_id: str | None = MOST_FREQUENT, role: str = DEFAULT_ROLE
 ) -> DataFrame:
     """Reviews by one reviewer (default: the most active), masked for the role."""
-    value = _chosen(spark, data_dir, "reviewer_id", reviewer_id)
+    value = _chosen(spark, data_dir, role, "reviewer_id", reviewer_id)
     return _lookup_raw(spark, data_dir, role, reviewer_id=value)
 
 
@@ -360,7 +362,7 @@ def reviews_by_email(
     spark: SparkSession, data_dir: str, email_address: str | None = MOST_FREQUENT, role: str = DEFAULT_ROLE
 ) -> DataFrame:
     """Reviews under one clear email address (default: the most frequent), masked."""
-    value = _chosen(spark, data_dir, "email_address", email_address)
+    value = _chosen(spark, data_dir, role, "email_address", email_address)
     return _lookup_raw(spark, data_dir, role, email_address=value)
 
 
@@ -377,7 +379,7 @@ def reviews_by_filters(
     By default these are the reviews of the business with the most rows by
     that business's most active reviewer.
     """
-    business_id = _chosen(spark, data_dir, "business_id", business_id)
+    business_id = _chosen(spark, data_dir, role, "business_id", business_id)
     if reviewer_id is MOST_FREQUENT:
         raw = tables.read_review_rows(spark, data_dir)
         if business_id is not None:
@@ -419,7 +421,7 @@ def governed_lookup(
     """
     policy = read_policy(spark, data_dir)
     policy.require_role(role)
-    business_id = _chosen(spark, data_dir, "business_id", business_id)
+    business_id = _chosen(spark, data_dir, role, "business_id", business_id)
     if table_root is None:
         table_root = run_ingest(spark, data_dir, role).table_root
     return lookup_and_export(
@@ -532,7 +534,7 @@ def rule_failures_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _failing(spark: SparkSession, data_dir: str, kind: str, column: str | None = None,
              argument: str | None = None) -> DataFrame:
-    rules = read_rules(spark, data_dir)
+    rules = read_rules(spark, data_dir).validate()
     return rule_ops.rows_failing_kind(
         tables.read_review_rows(spark, data_dir), rules, kind, column, argument
     )

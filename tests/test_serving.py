@@ -124,3 +124,12 @@ def test_one_export_folder_per_served_request(spark, policy, stored, scratch):
             got = read_export(spark, f"{scratch}/out/request_id={rid}").collect()
             expected = governed_view(filter_reviews(stored, b, u, e), policy, role).collect()
             assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
+
+
+@pytest.mark.parametrize("job", ["reviews_by_business", "reviews_by_reviewer", "reviews_by_email", "reviews_by_filters"])
+def test_an_unknown_role_stops_a_lookup_before_reviews_are_read(spark, small_dir, monkeypatch, job):
+    from custos.plans import jobs
+
+    monkeypatch.setattr(jobs.tables, "read_review_rows", lambda *a: pytest.fail("reviews were read"))
+    with pytest.raises(ValueError):
+        getattr(jobs, job)(spark, small_dir, role="visitor")

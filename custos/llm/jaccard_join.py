@@ -1,7 +1,8 @@
 """Exact Jaccard join on word shingles by vertical partitioning.
 
-All shingles have one global order: rare ones by hash, then frequent ones by
-rising count. Two similar sets must share a shingle among the first of each in
+All shingles have one global order, rare ones first. How many documents hold a
+shingle is estimated with counters that shingles share, so the estimates have a fixed
+size; any order gives right results, a good one saves work. Two similar sets must share a shingle among the first of each in
 that order, which gives the candidate pairs. The order is cut into fragments;
 each fragment of a pair is intersected on its own and the overlaps are summed.
 
@@ -26,8 +27,13 @@ from custos.workspace import new_run_dir
 WORDS = 5
 PERCENT = 80
 FRAGMENTS = 8
-#: Shingles that the broadcast list of frequent ones can hold. Any order gives right results; the list only saves work.
-FREQUENT = 200_000
+#: Counters of documents, in blocks that are summed on their own (16 MB in all).
+COUNTERS = 1 << 22
+BLOCK = 1 << 16
+#: Documents above a usual counter from which a shingle's rows are dealt over several tasks.
+HOT = 1000
+#: Parts over which the copies of one text are dealt.
+PARTS = 16
 #: Columns of a 256-bit mark of each set: bit k is the parity of the shingles that hash to k.
 MARKS = [f"mark_{k}" for k in range(4)]
 _PAIR = ["doc_id_a", "doc_id_b", "size_a", "size_b"]
@@ -79,46 +85,53 @@ def _summary(text: pa.Array) -> pa.Array:
     )
 
 
-def _frequent(docs: DataFrame) -> np.ndarray:
-    """The most frequent shingles, rarest first. A batch of documents reports those in more than two."""
+def _document_counts(docs: DataFrame) -> np.ndarray:
+    """For each counter, how many documents hold a shingle that belongs to it, repeats included."""
 
     def count(batches):
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sets = [shingles(x) for x in _texts(batch.column("text"))]
-            grams, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            often = n > 2
-            yield pa.record_batch([grams[often].view(np.int64), n[often]], ["gram", "n"])
-
-    top = (
-        docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "gram").limit(FREQUENT).collect()
-    )
-    return np.array([r.gram for r in reversed(top)], np.int64).view(np.uint64)
+            for text in _texts(batch.column("text")):
+                np.add.at(counts, shingles(text) & np.uint64(COUNTERS - 1), 1)
+        blocks = np.minimum(counts, 0xFFFF).astype("<u2").reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch([used, pa.array([blocks[k].tobytes() for k in used], pa.binary())], ["block", "counts"])
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
 
+    schema = "block bigint, counts binary"
+    total = np.zeros((COUNTERS // BLOCK, BLOCK), np.int64)
+    for row in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toLocalIterator():
+        total[row.block] = np.frombuffer(row.counts, np.int64)
+    return np.minimum(total.ravel(), 0xFFFFFFFF).astype(np.uint32)
 
-def _postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(gram, doc_id, often)`` for the leading shingles of each document."""
-    known = docs.sparkSession.sparkContext.broadcast((np.sort(frequent), np.argsort(frequent)))
+
+def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """``(gram, doc_id, often, place)`` for the leading shingles of each document, with their places in the order."""
+    known = docs.sparkSession.sparkContext.broadcast(counts)
+    hot = HOT + 2 * int(counts.mean())
 
     def lead(batches):
-        values, ranks = known.value
         for batch in batches:
             grams, often, sizes = [np.empty(0, np.uint64)], [np.empty(0, bool)], []
             for text in _texts(batch.column("text")):
                 own = shingles(text)
                 size = len(own) - -(-len(own) * PERCENT // 100) + 1 if len(own) else 0
-                rank = np.zeros(len(own), np.int64)
-                if len(values) and len(own):
-                    at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-                    rank = np.where(values[at] == own, ranks[at] + 1, 0)
-                first = np.argsort(rank, kind="stable")[:size]
+                held = known.value[own & np.uint64(COUNTERS - 1)]
+                first = np.argsort(held, kind="stable")[:size]  # of equal counts, the smallest hash
                 grams.append(own[first])
-                often.append(rank[first] > 0)
+                often.append(held[first] > hot)
                 sizes.append(size)
             ids = np.repeat(batch.column("doc_id").to_numpy(), sizes)
-            yield pa.record_batch([np.concatenate(grams).view(np.int64), ids, np.concatenate(often)], ["gram", "doc_id", "often"])
+            places = np.concatenate([np.empty(0, np.int32), *(np.arange(n, dtype=np.int32) for n in sizes)])
+            yield pa.record_batch([np.concatenate(grams).view(np.int64), ids, np.concatenate(often), places], ["gram", "doc_id", "often", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(lead, "gram bigint, doc_id bigint, often boolean")
+    return docs.select("doc_id", "text").mapInArrow(lead, "gram bigint, doc_id bigint, often boolean, place int")
 
 
 def _fragments(docs: DataFrame) -> DataFrame:
@@ -195,14 +208,18 @@ def _centre_pairs(shared: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _open_pairs(shared: DataFrame, components: DataFrame, members: DataFrame) -> DataFrame:
-    """All pairs that share a leading shingle and are not yet in one component."""
+    """All pairs that share a leading shingle and are not yet in one component.
+
+    The first shingle that a similar pair shares leaves enough others behind it in both sets.
+    """
+    enough = f"least(size_a - place_a, size_b - place_b) * (100 + {PERCENT}) >= {PERCENT} * (size_a + size_b)"
     placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "gram", "doc_id", F.coalesce("component_id", "doc_id").alias("component")
+        "gram", "doc_id", "place", F.coalesce("component_id", "doc_id").alias("component")
     )
     split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rows = placed.join(split.where("low <> high").select("gram"), "gram").join(members.select("doc_id", "size", *MARKS), "doc_id")
     return (
-        _side(rows, "a").join(_side(rows, "b"), "gram").where("doc_id_a < doc_id_b and component_a <> component_b")
+        _side(rows, "a").join(_side(rows, "b"), "gram").where(f"doc_id_a < doc_id_b and component_a <> component_b and {enough}")
         .where(_can_be_similar()).select(*_PAIR).distinct()
     )
 
@@ -224,20 +241,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     rows = stored(docs.select("doc_id", _summary("text").alias("s")).select("doc_id", "s.*"), f"{folder}/summary")
     same = ["n_shingles", "high", "low"]
-    first = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    copies = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    first = copies.select(*same, "first_id", F.explode(F.expr(f"sequence(0L, {PARTS - 1}L)")).alias("part"))
+    dealt = rows.where("n_shingles > 0 and doc_id is not null").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
     members = stored(
-        rows.join(first, same).where("doc_id is not null").select("doc_id", "first_id", F.col("n_shingles").alias("size"), *MARKS, "wide").distinct(),
+        dealt.join(first, [*same, "part"], "left").select("doc_id", F.coalesce("first_id", "doc_id").alias("first_id"), F.col("n_shingles").alias("size"), *MARKS, "wide").distinct(),
         f"{folder}/members",
     )
     texts = docs.where("doc_id is not null")
 
-    # Frequent shingles are known to be shared; their rows are dealt by document, so no task gathers them.
+    # Hot shingles are taken to be shared; their rows are dealt by document, so no task gathers them.
     of_gram = Window.partitionBy("gram", F.when(F.col("often"), F.col("doc_id")))
     shared = (
-        _postings(texts, _frequent(texts))
+        _postings(texts, _document_counts(texts))
         .withColumns({"low": F.min("doc_id").over(of_gram), "high": F.max("doc_id").over(of_gram)})
         .where("often or low <> high")
-        .join(members.select("doc_id", "first_id"), "doc_id").select("gram", F.col("first_id").alias("doc_id")).distinct()
+        .join(members.select("doc_id", "first_id"), "doc_id").select("gram", F.col("first_id").alias("doc_id"), "place").distinct()
     )
     shared = stored(shared, f"{folder}/shared")
     links = _links(_centre_pairs(shared, members), members, texts, f"{folder}/centres")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from custos.llm.packing import packed, row_columns
 from custos.llm.words import ALPHANUMERIC, windows, word_hashes
 
 WINDOW = 10
@@ -120,6 +121,9 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, slice_bytes: int) -> DataF
     return out.withColumn("_hits", merged).drop(*found)
 
 
+_RESULTS = ("n_words", "n_hit", "hit_spans", "hit_items")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``docs`` plus ``n_words``, ``n_hit``, ``hit_spans`` and ``hit_items``.
 
@@ -137,7 +141,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLIC
     """
     length = F.aggregate("_hits.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return (
-        _with_hits(docs, benchmark, slice_bytes)
+        _with_hits(packed(docs, "text"), benchmark, slice_bytes)
         .withColumns(
             {
                 "n_words": F.col("_hits.n_words"),
@@ -146,10 +150,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLIC
                 "hit_items": F.col("_hits.item_ids"),
             }
         )
-        .drop("_hits")
+        .select(*row_columns(docs, _RESULTS), *_RESULTS)
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The documents in which no benchmark passage occurs, with their own columns."""
-    return _with_hits(docs, benchmark, slice_bytes).where(F.size("_hits.spans") == 0).drop("_hits")
+    return _with_hits(packed(docs, "text"), benchmark, slice_bytes).where(F.size("_hits.spans") == 0).select(*row_columns(docs))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from custos.llm.components import connected_components
+from custos.llm.packing import packed, row_columns
 from custos.llm.storage import stored
 from custos.llm.words import SPACED, mix, windows, word_hashes
 from custos.workspace import new_run_dir
@@ -272,4 +273,4 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows without an id stay, and so does every document that links with nothing.
     """
     copies = similar_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return packed(docs, "doc_id").join(copies, "doc_id", "left_anti").select(*row_columns(docs))

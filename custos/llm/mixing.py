@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custos.llm.packing import packed, row_columns
 from custos.llm.storage import stored
 from custos.workspace import new_run_dir
 
@@ -143,6 +144,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     uses = uses.where("2 * words >= size or (start = 0 and repeat = 0)")
     uses = uses.groupBy(F.col("doc_id").alias("_id"), F.col("repeat").alias("_repeat")).agg(F.min("slot").alias("_slot"))
     return (
-        docs.join(uses, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .repartitionByRange("_slot").sortWithinPartitions("_slot", "_id", "_repeat").select(*docs.columns)
+        packed(docs, "doc_id").join(uses, F.col("doc_id").eqNullSafe(F.col("_id")))
+        .repartitionByRange("_slot").sortWithinPartitions("_slot", "_id", "_repeat").select(*row_columns(docs))
     )

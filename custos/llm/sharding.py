@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custos.llm.packing import packed, row_columns
+
 #: Atomic groups in the order that is cut. More make shards more even; equal texts always share one.
 GROUPS = 65_536
 #: Parts in which the rows of one group are numbered.
@@ -59,6 +61,9 @@ def shard_starts(sizes: DataFrame, shards: int) -> list[int]:
     )
 
 
+_RESULTS = ("size", "text_crc32", "shard", "slot")
+
+
 def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     """``docs`` plus ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
@@ -72,7 +77,7 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     name are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumns(
+    rows = packed(docs, "doc_id", "text").withColumns(
         {
             "size": F.octet_length(text).cast("long") + 8,
             "text_crc32": F.crc32(text.cast("binary")),
@@ -97,5 +102,5 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     return (
         rows.withColumn("_number", F.row_number().over(within)).join(parts, ["_group", "_part"])
         .withColumns({"shard": F.col("_shard"), "slot": F.col("_offset") + F.col("_number") - 1})
-        .drop("_group", "_part", "_rows", "_shard", "_offset", "_number")
+        .select(*row_columns(docs, _RESULTS), *_RESULTS)
     )

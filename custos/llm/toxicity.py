@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from custos.llm.packing import packed, row_columns
 from custos.llm.storage import stored
 from custos.workspace import new_run_dir
 
-#: Labelled documents of either class that the model is fitted on at most, and entries that the lexicon can hold.
-SAMPLE, ENTRIES = 10_000, 50_000
-#: With fewer documents of a class, a fifth is too small to calibrate on; each fifth is then scored by trees fitted on the others.
-FEW, FOLDS = 50, 5
+#: Labelled documents of either class that the model is fitted on at most.
+SAMPLE = 10_000
+#: Parts of the labelled documents; each is scored by trees fitted on the others, and these scores calibrate.
+FOLDS = 5
 #: Words for the addressed person in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti tus usted ustedes".split())
 #: Signs that stand for letters in disguised words.
@@ -103,7 +104,7 @@ def _lexicon(rows: DataFrame) -> Lexicon:
     top = (
         rows.select("label", "text").mapInArrow(count, "entry string, toxic bigint, other bigint")
         .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where("toxic >= 3").where(odds > 4).orderBy(F.desc(odds), "entry").limit(ENTRIES).collect()
+        .where("toxic >= 3").where(odds > 4).collect()
     )
     return Lexicon({r.entry: (r.toxic, r.other) for r in top}, *sizes)
 
@@ -123,9 +124,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """``docs`` plus ``score``, the probability that ``text`` is toxic, learned from ``labels`` (``doc_id, label`` 0 or 1).
 
     At most ``sample`` labelled documents of either class are used, chosen by a hash
-    of their ids; a fifth of them calibrates the trees, weighted back to the classes'
-    true shares. If a class has few documents, all of them fit the trees, and
-    cross-fitted scores calibrate. Null labels are left out. If a class has no
+    of their ids and weighted back to the classes' true shares. All of them fit the
+    trees, and cross-fitted scores calibrate. Null labels are left out. If a class has no
     document, every text gets the share of toxic labels, or 0 without labels. Null
     texts count as empty. A column ``score`` of ``docs`` is replaced.
     """
@@ -145,22 +145,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         featuresCol="_features", labelCol="label", weightCol="weight", predictionCol="_class", maxDepth=3, maxIter=12, stepSize=0.3, seed=7
     )
     learner = learner.setProbabilityCol("_p").setRawPredictionCol("_raw")
-    if min(lexicon.sizes) < FEW:
-        trees = learner.fit(known)
-        # Each class is dealt out evenly; its first document goes to a fold of its own, so that no fold holds all documents.
-        nth = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-        dealt = stored(known.withColumn("fold", (nth + F.col("label").cast("int")) % FOLDS), f"{folder}/folds").coalesce(4)
-        folds = [r.fold for r in dealt.select("fold").distinct().orderBy("fold").collect()]
-        judged = reduce(DataFrame.union, [learner.fit(dealt.where(F.col("fold") != k)).transform(dealt.where(F.col("fold") == k)) for k in folds])
-    else:
-        calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
-        trees = learner.fit(known.where(~calibrates))
-        judged = trees.transform(known.where(calibrates))
+    trees = learner.fit(known)
+    # Each class is dealt out evenly; its first document goes to a fold of its own, so that no fold holds all documents.
+    nth = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    dealt = stored(known.withColumn("fold", (nth + F.col("label").cast("int")) % FOLDS), f"{folder}/folds").coalesce(4)
+    folds = [r.fold for r in dealt.select("fold").distinct().orderBy("fold").collect()]
+    judged = reduce(DataFrame.union, [learner.fit(dealt.where(F.col("fold") != k)).transform(dealt.where(F.col("fold") == k)) for k in folds])
     probability = vector_to_array("_p")[1]
     curve = IsotonicRegression(featuresCol="_probability", labelCol="label", weightCol="weight", predictionCol="_score").fit(
         judged.withColumn("_probability", probability)
     )
-    scored = curve.transform(trees.transform(_with_features(docs, lexicon)).withColumn("_probability", probability))
+    scored = curve.transform(trees.transform(_with_features(packed(docs, "text"), lexicon)).withColumn("_probability", probability))
     # The trees' own probability breaks the ties that the calibrated steps leave.
     score = 0.98 * F.col("_score") + 0.02 * F.col("_probability")
-    return scored.withColumn("score", score).drop("_features", "_raw", "_p", "_class", "_probability", "_score")
+    return scored.select(*row_columns(docs, ["score"]), score.alias("score"))

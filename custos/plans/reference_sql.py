@@ -567,3 +567,19 @@ changes AS (
   FROM latest n LEFT JOIN earlier o ON o.review_id = n.review_id
   WHERE o.review_id IS NULL OR NOT ({_same('o', 'n')}))
 SELECT change, {_masked('analytics')} FROM changes"""
+
+_RISK_COLUMNS = ("business_id", "reviewer_country", "review_rating", "review_ip_address", "day")
+_RISK_SET = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c.replace('day', 'review_date')}' END" for c in _RISK_COLUMNS)
+
+REIDENTIFICATION_RISK = f"""{_INGESTED},
+shown AS ({" UNION ALL ".join(
+    f"SELECT '{role}' AS role, reviewer_id, {_utc_date('review_date')} AS day, business_id, reviewer_country, review_rating, "
+    f"review_ip_address FROM (SELECT {_masked(role)} FROM stored)"
+    for role in ("analytics", "data_engineering", "data_science", "legal", "marketing"))}),
+sized AS (
+  SELECT role, list_filter([{_RISK_SET}], lambda c: c IS NOT NULL) AS column_set, count(*) AS n,
+    count(DISTINCT reviewer_id) + max(CAST(reviewer_id IS NULL AS INTEGER)) AS people
+  FROM shown GROUP BY role, CUBE ({", ".join(_RISK_COLUMNS)}))
+SELECT role, column_set, count(*) AS all_groups, count_if(people < 5) AS small_groups,
+  CAST(coalesce(sum(n) FILTER (people < 5), 0) AS BIGINT) AS risky_rows
+FROM sized WHERE len(column_set) > 0 GROUP BY role, column_set"""

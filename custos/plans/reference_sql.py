@@ -583,3 +583,18 @@ sized AS (
 SELECT role, column_set, count(*) AS all_groups, count_if(people < 5) AS small_groups,
   CAST(coalesce(sum(n) FILTER (people < 5), 0) AS BIGINT) AS risky_rows
 FROM sized WHERE len(column_set) > 0 GROUP BY role, column_set"""
+
+LINKED_REVIEWER_ACCOUNTS = f"""WITH RECURSIVE {_RULES},
+uses AS (
+  SELECT DISTINCT reviewer_id, CASE WHEN regexp_full_match(email_address, email_re) THEN lower(email_address) END AS email
+  FROM (SELECT reviewer_id, email_address FROM review_rows UNION ALL SELECT reviewer_id, email_address FROM relayed_reviews)
+  CROSS JOIN rules WHERE reviewer_id <> ''),
+links AS (SELECT DISTINCT a.reviewer_id AS a, b.reviewer_id AS b FROM uses a JOIN uses b USING (email)),
+reached AS (
+  SELECT reviewer_id AS a, reviewer_id AS b FROM uses
+  UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+people AS (SELECT a AS reviewer_id, min(b) AS person_id FROM reached GROUP BY a),
+persons AS (
+  SELECT person_id, count(DISTINCT reviewer_id) AS accounts, count(DISTINCT email) AS emails
+  FROM uses JOIN people USING (reviewer_id) GROUP BY person_id)
+SELECT reviewer_id, person_id, accounts, emails FROM people JOIN persons USING (person_id)"""

@@ -16,6 +16,7 @@ INPUT_TABLES = (
     "review_rows",
     "review_batches",
     "lookup_requests",
+    "relayed_reviews",
     "column_tags",
     "tag_masks",
     "access_grants",

@@ -17,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from custos.llm.packing import packed, row_columns
+from custos.llm.storage import stored
 from custos.llm.words import ALPHANUMERIC, windows, word_hashes
+from custos.workspace import new_run_dir
 
 WINDOW = 10
 #: Benchmark text that one broadcast set may be built from. A larger benchmark is scanned in slices.
@@ -29,43 +31,53 @@ _BITS = 22
 
 
 class PassageSet:
-    """The windows of some benchmark items, ready to be looked up by hash."""
+    """The windows of some benchmark items, ready to be looked up by hash.
+
+    Texts are held once, as their words in lower case; a window is its hash, its
+    place in them and its item. With that, the set takes a few times the texts' size.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW):
-        found: dict[int, dict[int, list]] = defaultdict(dict)
-        for item_id, text in items:
-            data = (text or "").encode()
-            hashes, starts, ends = word_hashes(data, ALPHANUMERIC)
-            length = min(window, len(hashes))
-            for k, h in enumerate(windows(hashes, length).tolist() if length else []):
-                entry = found[length].setdefault(h, [_words(data[starts[k] : ends[k + length - 1]]), set()])
-                if item_id is not None:
-                    entry[1].add(item_id)
-        self.entries = dict(found)
-        self.marks = {}
-        for length, entries in found.items():
+        self.item_ids = [item_id for item_id, _ in items]
+        texts = [b" ".join(_words((text or "").encode())) for _, text in items]
+        self.text = b" ".join(texts)
+        found, at = defaultdict(list), 0
+        for item, text in enumerate(texts):
+            hashes, starts, ends = word_hashes(text, ALPHANUMERIC)
+            if length := min(window, len(hashes)):
+                starts, ends = starts[: len(starts) - length + 1], ends[length - 1 :]
+                found[length].append((windows(hashes, length), (starts + at).astype(np.uint32), (ends + at).astype(np.uint32), np.full(len(starts), item, np.uint32)))
+            at += len(text) + 1
+        self.entries, self.marks = {}, {}
+        for length in list(found):
+            columns = [np.concatenate(c) for c in zip(*found.pop(length), strict=True)]
+            order = np.argsort(columns[0])
+            self.entries[length] = tuple(c[order] for c in columns)
             marks = np.zeros(1 << _BITS, bool)
-            marks[np.fromiter(entries, np.uint64, len(entries)) >> np.uint64(64 - _BITS)] = True
+            marks[columns[0] >> np.uint64(64 - _BITS)] = True
             self.marks[length] = np.packbits(marks)
 
     def scan(self, data: bytes) -> dict:
         """Word count of a document, the word spans that benchmark windows cover, and their items."""
         hashes, starts, ends = word_hashes(data, ALPHANUMERIC)
-        covered, ids = np.zeros(len(hashes) + 1, np.int64), set()
-        for length, entries in self.entries.items():
+        covered, items = np.zeros(len(hashes) + 1, np.int64), set()
+        for length, (known, first, last, item) in self.entries.items():
             own = windows(hashes, length)
             slot = own >> np.uint64(64 - _BITS)
             bits = self.marks[length][slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)
-            for k in np.flatnonzero(bits & 1).tolist():
-                entry = entries.get(int(own[k]))
-                if entry and entry[0] == _words(data[starts[k] : ends[k + length - 1]]):
+            likely = np.flatnonzero(bits & 1)
+            low, high = (np.searchsorted(known, own[likely], side) for side in ("left", "right"))
+            for k, a, b in zip(likely[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist(), strict=True):
+                words = b" ".join(_words(data[starts[k] : ends[k + length - 1]]))
+                same = [e for e in range(a, b) if self.text[first[e] : last[e]] == words]
+                if same:
                     covered[k] += 1
                     covered[k + length] -= 1
-                    ids |= entry[1]
+                    items.update(item[same].tolist())
         inside = np.concatenate([[0], np.cumsum(covered[:-1]) > 0, [0]]).astype(np.int8)
         edges = np.flatnonzero(np.diff(inside))
         spans = [{"first": a, "last": b - 1} for a, b in edges.reshape(-1, 2).tolist()]
-        return {"n_words": len(hashes), "spans": spans, "item_ids": sorted(ids)}
+        return {"n_words": len(hashes), "spans": spans, "item_ids": sorted({self.item_ids[i] for i in items} - {None})}
 
 
 def _words(data: bytes) -> list[bytes]:
@@ -103,22 +115,28 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, slice_bytes: int) -> DataF
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = -(-max(total, 1) // slice_bytes)
-    found = {}
-    for k in range(slices):
+
+    def passages(k: int):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).distinct()
-        passages = spark.sparkContext.broadcast(PassageSet([tuple(r) for r in part.collect()]))
-        found[f"_hits_{k}"] = _scanner(passages)("text")
-    out = docs.withColumns(found)
+        return spark.sparkContext.broadcast(PassageSet([tuple(r) for r in part.collect()]))
+
     if slices == 1:
-        return out.withColumnRenamed("_hits_0", "_hits")
-    spans = F.flatten(F.array(*[F.col(n)["spans"] for n in found]))
-    ids = F.flatten(F.array(*[F.col(n)["item_ids"] for n in found]))
-    merged = F.struct(
-        F.col("_hits_0")["n_words"].alias("n_words"),
-        _merged(spans).alias("spans"),
-        F.array_sort(F.array_distinct(ids)).alias("item_ids"),
+        return docs.withColumn("_hits", _scanner(passages(0))("text"))
+    folder = new_run_dir(spark, "passages")
+    numbered = stored(docs.withColumn("_number", F.monotonically_increasing_id()), f"{folder}/documents")
+    for k in range(slices):
+        known = passages(k)
+        hits = numbered.select("_number", _scanner(known)("text").alias("hits")).select("_number", "hits.*")
+        hits.where(F.lit(k == 0) | (F.size("spans") > 0)).write.parquet(f"{folder}/hits/slice={k}")  # the first counts all words
+        known.unpersist()
+    found = spark.read.parquet(f"{folder}/hits").groupBy("_number").agg(
+        F.struct(
+            F.max("n_words").alias("n_words"),
+            _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        ).alias("_hits")
     )
-    return out.withColumn("_hits", merged).drop(*found)
+    return numbered.join(found, "_number").drop("_number")
 
 
 _RESULTS = ("n_words", "n_hit", "hit_spans", "hit_items")
@@ -136,8 +154,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLIC
     Null and empty texts have no words and no hits; items without words match
     nothing; an item without an id marks words but is not listed. Repeated items
     count once. Columns of ``docs`` that carry a result's name are replaced.
-    A benchmark of more than ``slice_bytes`` of text is scanned in slices, so
-    that each broadcast set stays bounded.
+    A benchmark of more than ``slice_bytes`` of text is searched for in slices, one
+    after the other, so that the broadcast set stays bounded. The documents are then
+    written once, and each pass writes what it has found.
     """
     length = F.aggregate("_hits.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return (

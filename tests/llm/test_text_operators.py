@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 from made import SCHEMA, documents, prose
 from pyspark.sql import functions as F
 
-from custos.llm.decontaminate import drop_contaminated, find_passages
+from custos.llm.decontaminate import PassageSet, drop_contaminated, find_passages
 from custos.llm.jaccard_join import keep_one_of_each_group, similar_documents
 from custos.llm.mixing import mixed_documents, words_taken
 from custos.llm.sharding import assign_shards, shard_starts
@@ -69,6 +71,17 @@ def test_passages_equal_brute_force(spark, docs):
     assert find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_passage_set_takes_a_few_times_its_texts():
+    items = [(str(k), prose(400, k)) for k in range(2000)]
+    size = sum(len(text) for _, text in items)
+    assert len(pickle.dumps(PassageSet(items))) < 6 * size
+    tracemalloc.start()
+    known = PassageSet(items)
+    assert tracemalloc.get_traced_memory()[0] < 6 * size
+    tracemalloc.stop()
+    assert known.scan(items[7][1].upper().encode())["item_ids"] == ["7"]
+
+
 def fits(sizes, shards, capacity):
     used, load = 1, 0
     for s in sizes:

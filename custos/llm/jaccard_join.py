@@ -28,9 +28,11 @@ from custos.workspace import new_run_dir
 WORDS = 5
 PERCENT = 80
 FRAGMENTS = 8
-#: Counters of documents, in blocks that are summed on their own (16 MB in all).
+#: Counters of documents, in blocks that are summed on their own (4 MB in all once summed).
 COUNTERS = 1 << 22
 BLOCK = 1 << 16
+#: Steps in which a sum is told apart from its double. Sums are kept as levels of one byte.
+STEPS = 8
 #: Documents above a usual counter from which a shingle's rows are dealt over several tasks.
 HOT = 1000
 #: Parts over which the copies of one text are dealt.
@@ -86,8 +88,13 @@ def _summary(text: pa.Array) -> pa.Array:
     )
 
 
-def _document_counts(docs: DataFrame) -> np.ndarray:
-    """For each counter, how many documents hold a shingle that belongs to it, repeats included."""
+def _level(count: np.ndarray) -> np.ndarray:
+    """The level of a number of documents, on a logarithmic scale."""
+    return np.minimum(STEPS * np.log2(count + 1.0), 255).astype(np.uint8)
+
+
+def _document_levels(docs: DataFrame) -> np.ndarray:
+    """For each counter, the level of how many documents hold a shingle that belongs to it, repeats included."""
 
     def count(batches):
         counts = np.zeros(COUNTERS, np.int64)
@@ -103,19 +110,20 @@ def _document_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
                 sums[block] = sums.get(block, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
-        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([_level(x).tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
 
     schema = "block bigint, counts binary"
-    total = np.zeros((COUNTERS // BLOCK, BLOCK), np.int64)
+    total = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint8)
     for row in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toLocalIterator():
-        total[row.block] = np.frombuffer(row.counts, np.int64)
-    return np.minimum(total.ravel(), 0xFFFFFFFF).astype(np.uint32)
+        total[row.block] = np.frombuffer(row.counts, np.uint8)
+    return total.ravel()
 
 
-def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def _postings(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """``(gram, doc_id, often, place)`` for the leading shingles of each document, with their places in the order."""
-    known = docs.sparkSession.sparkContext.broadcast(counts)
-    hot = HOT + 2 * int(counts.mean())
+    known = docs.sparkSession.sparkContext.broadcast(levels)
+    usual = np.bincount(levels, minlength=256) @ (2.0 ** (np.arange(256) / STEPS) - 1) / len(levels)
+    hot = _level(HOT + 2 * usual)
 
     def lead(batches):
         for batch in batches:
@@ -124,7 +132,7 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 own = shingles(text)
                 size = len(own) - -(-len(own) * PERCENT // 100) + 1 if len(own) else 0
                 held = known.value[own & np.uint64(COUNTERS - 1)]
-                first = np.argsort(held, kind="stable")[:size]  # of equal counts, the smallest hash
+                first = np.argsort(held, kind="stable")[:size]  # of equal levels, the smallest hash
                 grams.append(own[first])
                 often.append(held[first] > hot)
                 sizes.append(size)
@@ -254,7 +262,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Hot shingles are taken to be shared; their rows are dealt by document, so no task gathers them.
     of_gram = Window.partitionBy("gram", F.when(F.col("often"), F.col("doc_id")))
     shared = (
-        _postings(texts, _document_counts(texts))
+        _postings(texts, _document_levels(texts))
         .withColumns({"low": F.min("doc_id").over(of_gram), "high": F.max("doc_id").over(of_gram)})
         .where("often or low <> high")
         .join(members.select("doc_id", "first_id"), "doc_id").select("gram", F.col("first_id").alias("doc_id"), "place").distinct()

@@ -182,6 +182,18 @@ def policy_check(column_tags: DataFrame, tag_masks: DataFrame) -> DataFrame:
     )
 
 
+def personal_text(column: str) -> Column:
+    """A personal value as it is looked for in texts: in lower case, without white space around it."""
+    return F.lower(F.regexp_replace(F.col(column).cast("string"), r"(?U)^\s+|\s+$", ""))
+
+
+def occurs(value: Column, text: str) -> Column:
+    """Whether a ``personal_text`` stands in a text, in any case, with no letter or digit directly before or after it."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    alone = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])"))
+    return (value != "") & F.contains(F.lower(text), value) & F.regexp_like(F.lower(text), alone)
+
+
 def free_text_leaks(reviews: DataFrame, policy: Policy) -> DataFrame:
     """Reviews whose public text repeats their own masked data: ``review_id, text_column, personal_column``.
 
@@ -193,11 +205,8 @@ def free_text_leaks(reviews: DataFrame, policy: Policy) -> DataFrame:
     personal = [c for c in reviews.columns if policy.mask_of(c) is not None]
 
     def leak(text: str, column: str) -> Column:
-        value = F.lower(F.regexp_replace(F.col(column).cast("string"), r"(?U)^\s+|\s+$", ""))
-        quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-        alone = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])"))
         names = F.struct(F.lit(text).alias("text_column"), F.lit(column).alias("personal_column"))
-        return F.when((value != "") & F.regexp_like(F.lower(text), alone), names)
+        return F.when(occurs(personal_text(column), text), names)
 
     if not texts or not personal:
         return reviews.where(F.lit(False)).select("review_id", F.lit("").alias("text_column"), F.lit("").alias("personal_column"))

@@ -209,10 +209,10 @@ def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, merge_every_file(spark, data_dir))
 
 
-def merge_every_file(spark: SparkSession, data_dir: str) -> str:
-    """Merge every delivered file on its own; returns the folder of the table of current reviews."""
+def merge_every_file(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> str:
+    """Merge every delivered file (of ``raw``, if given) on its own; returns the folder of the table of current reviews."""
     rules = read_rules(spark, data_dir).validate()
-    raw = tables.read_review_rows(spark, data_dir)
+    raw = tables.read_review_rows(spark, data_dir) if raw is None else raw
     files, buckets = loads.delivered_files(raw), buckets_for(raw.count())
     run_dir = new_run_dir(spark, "current")
     landing, root = f"{run_dir}/landing", f"{run_dir}/table"

@@ -598,3 +598,45 @@ persons AS (
   SELECT person_id, count(DISTINCT reviewer_id) AS accounts, count(DISTINCT email) AS emails
   FROM uses JOIN people USING (reviewer_id) GROUP BY person_id)
 SELECT reviewer_id, person_id, accounts, emails FROM people JOIN persons USING (person_id)"""
+
+
+_WHITE = r"[\s\x0B\x85\p{Z}]"
+_PEOPLE = ("reviewer_name", "email_address", "review_ip_address")
+
+PEOPLE_NAMED_IN_REVIEWS = f"""{_CURRENT_INPUT.replace("FROM review_rows", f"FROM (SELECT {RAW} FROM review_rows UNION ALL SELECT {RAW} FROM relayed_reviews)")},
+latest AS ({_latest('std')}),
+held AS ({" UNION ".join(
+    f"SELECT review_id, reviewer_id, '{c}' AS personal_column, "
+    f"lower(regexp_replace({c}, '^{_WHITE}+|{_WHITE}+$', '', 'g')) AS value FROM latest" for c in _PEOPLE)}),
+texts AS (
+  SELECT review_id, reviewer_id, t.tag_column AS text_column, lower(t.body) AS body
+  FROM (SELECT review_id, reviewer_id, unnest([
+    {{'tag_column': 'review_title', 'body': review_title}}, {{'tag_column': 'review_content', 'body': review_content}}]) AS t FROM latest)
+  WHERE t.tag_column IN (SELECT column_name FROM column_tags WHERE tag = 'public.text')),
+named AS (
+  SELECT t.*, v.personal_column, v.value FROM texts t
+  JOIN (SELECT DISTINCT personal_column, value FROM held WHERE value <> '') v ON contains(t.body, v.value)
+  WHERE regexp_matches(t.body, '(^|[^\\p{{L}}\\p{{Nd}}])' || regexp_escape(v.value) || '($|[^\\p{{L}}\\p{{Nd}}])'))
+SELECT review_id, text_column, personal_column, count(DISTINCT value) AS foreign_values
+FROM named n WHERE NOT EXISTS (
+  SELECT 1 FROM held h WHERE h.personal_column = n.personal_column AND h.value = n.value
+    AND (h.review_id = n.review_id OR h.reviewer_id = n.reviewer_id))
+GROUP BY review_id, text_column, personal_column"""
+
+DRIFT_BETWEEN_FILES = f"""WITH {_PARSED},
+files AS (SELECT batch_id, min(received_at) AS received FROM review_rows GROUP BY batch_id),
+follows AS (
+  SELECT batch_id, lag(batch_id) OVER (PARTITION BY sender ORDER BY received, batch_id) AS previous_batch_id
+  FROM files LEFT JOIN review_batches USING (batch_id)),
+seen AS (
+  SELECT batch_id AS b, m.measure, coalesce(m.x, -9223372036854775808) AS x
+  FROM (SELECT batch_id, unnest([
+    {{'measure': 'rating', 'x': CAST(_rating AS BIGINT)}}, {{'measure': 'length', 'x': length(review_content)}},
+    {{'measure': 'age', 'x': epoch_us(received_at) - epoch_us(_date)}}]) AS m FROM parsed)),
+both_files AS (
+  SELECT f.batch_id, f.previous_batch_id, s.measure, s.x, CAST(s.b = f.batch_id AS INTEGER) AS own
+  FROM follows f JOIN seen s ON s.b IN (f.batch_id, f.previous_batch_id) WHERE f.previous_batch_id IS NOT NULL),
+shares AS (
+  SELECT *, sum(own) OVER w / CAST(sum(own) OVER p AS DOUBLE) - sum(1 - own) OVER w / CAST(sum(1 - own) OVER p AS DOUBLE) AS apart
+  FROM both_files WINDOW p AS (PARTITION BY batch_id, measure), w AS (PARTITION BY batch_id, measure ORDER BY x))
+SELECT batch_id, measure, previous_batch_id, max(abs(apart)) AS distance FROM shares GROUP BY ALL"""

@@ -26,8 +26,8 @@ def recency_order(columns: Sequence[str]) -> list:
     return order
 
 
-def keep_latest(df: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key, the most recent version; NULL keys form one group.
+def keep_latest(df: DataFrame, key: str | Sequence[str] = KEY) -> DataFrame:
+    """One row per key of one or several columns, the most recent version; NULL keys form one group.
 
     Written as ``row_number() == 1`` over a key window, which Spark plans with
     a partial group limit before the shuffle: each task forwards at most one

@@ -11,13 +11,17 @@ that stored any.
 To make each load cost only its own file, the delivery is first laid out as
 a landing table partitioned by ``batch_id``; a load then reads one partition
 and partition pruning skips every other file.
+
+Loads of different days don't touch each other. So a replay takes turns: one Spark
+job loads the first file of every day, the next job every day's second file, and so
+on. The number of jobs is that of the files of the busiest day.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,10 +32,11 @@ from custos.operators.latest import keep_latest
 from custos.operators.rules import RuleSet, apply_rules
 from custos.operators.standardize import standardize
 from custos.plans.ingest import as_utc, utc_day
-from custos.schema import BATCH_ID, INGESTION_DATE, RAW_SCHEMA, RECEIVED_AT, STORED_COLUMNS
+from custos.schema import BATCH_ID, INGESTION_DATE, KEY, RAW_SCHEMA, RECEIVED_AT, STORED_COLUMNS
 from custos.sources.store import write_days, write_tags
 
 LOADS_TABLE = "_loads"
+_LOAD_TIME = "_custos_load_time"
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,7 @@ def delivered_files(raw: DataFrame) -> list[DeliveredFile]:
 
 def land_by_file(raw: DataFrame, landing_root: str) -> None:
     """Lay out raw rows as a new landing table with one partition per file."""
-    raw.write.mode("errorifexists").partitionBy(BATCH_ID).parquet(landing_root)
+    raw.hint("rebalance", BATCH_ID).write.mode("errorifexists").partitionBy(BATCH_ID).parquet(landing_root)
 
 
 def read_landed_file(spark: SparkSession, landing_root: str, batch_id: int) -> DataFrame:
@@ -132,38 +137,51 @@ def log_loads(
     log.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/{LOADS_TABLE}")
 
 
+def _valid_rows(landed: DataFrame, files: list[DeliveredFile], rules: RuleSet) -> DataFrame:
+    """The rows of ``files`` that pass the row rules on the day of their load, with the load time."""
+    times = landed.sparkSession.createDataFrame([(f.batch_id, f.received_at) for f in files], f"{BATCH_ID} bigint, {_LOAD_TIME} timestamp")
+    rows = landed.where(F.col(BATCH_ID).isin([f.batch_id for f in files])).join(F.broadcast(times), BATCH_ID)
+    return apply_rules(rows, rules.row_rules(), run_day=utc_date(F.col(_LOAD_TIME)))
+
+
+def load_files(
+    landed: DataFrame, files: list[DeliveredFile], rules: RuleSet, table_root: str
+) -> list[tuple[DeliveredFile, int]]:
+    """Load each file on its own; returns the files in arrival order with the number of rows each stored.
+
+    The files of one day replace that day one after another, in arrival order; each
+    Spark job loads one file of every day. ``landed`` holds the raw rows of the files.
+    """
+    if not files:
+        return []
+    files = sorted(files, key=lambda f: (f.received_at, f.batch_id))
+    by_day: dict[date, list[DeliveredFile]] = {}
+    for f in files:
+        by_day.setdefault(f.day, []).append(f)
+    for turn in zip_longest(*by_day.values()):
+        valid = _valid_rows(landed, [f for f in turn if f], rules)
+        latest = keep_latest(standardize(valid, load_time=F.col(_LOAD_TIME)), [BATCH_ID, KEY])
+        write_days(latest.select(*STORED_COLUMNS).hint("rebalance", INGESTION_DATE), table_root)
+    # A load stores one row for each key, of which null is one.
+    counts = _valid_rows(landed, files, rules).groupBy(BATCH_ID).agg(F.count_distinct(F.struct(KEY)).alias("rows"))
+    stored = {r[BATCH_ID]: r["rows"] for r in counts.collect()}
+    return [(f, stored.get(f.batch_id, 0)) for f in files]
+
+
 def backfill(
     raw: DataFrame,
     rules: RuleSet,
     table_root: str,
     landing_root: str,
     policy: Policy | None = None,
-    concurrent_days: int = 8,
 ) -> list[tuple[DeliveredFile, int]]:
-    """Replay every delivered file as its own load, in arrival order.
-
-    A load replaces only its own day, so loads of different days commute:
-    the files of one day are loaded one after another in arrival order,
-    while different days are loaded concurrently as independent Spark jobs.
-    """
+    """Replay every delivered file as its own load, in arrival order."""
     rules.validate()
     spark = raw.sparkSession
     files = delivered_files(raw)
     land_by_file(raw, landing_root)
-    by_day: dict[date, list[DeliveredFile]] = {}
-    for f in files:
-        by_day.setdefault(f.day, []).append(f)
-
-    def load_day(day_files: list[DeliveredFile]) -> list[tuple[DeliveredFile, int]]:
-        out = []
-        for f in day_files:
-            rows = read_landed_file(spark, landing_root, f.batch_id)
-            out.append((f, load_file(rows, rules, table_root, f.received_at, None, f.batch_id, log=False)))
-        return out
-
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_days)) as pool:
-        results = [d for chunk in pool.map(load_day, by_day.values()) for d in chunk]
-    done = sorted(results, key=lambda d: (d[0].received_at, d[0].batch_id))
+    landed = spark.read.schema(RAW_SCHEMA).parquet(landing_root).select(*RAW_SCHEMA.names)
+    done = load_files(landed, files, rules, table_root)
     if done:
         log_loads(spark, table_root, done)
     if policy is not None and any(stored for _, stored in done):

@@ -121,6 +121,38 @@ def test_every_file_is_merged_on_its_own(spark, small_dir, monkeypatch):
     assert len(merged) == len(loads.delivered_files(tables.read_review_rows(spark, small_dir)))
 
 
+def jobs_run(spark, group, run):
+    """How many Spark jobs ``run`` starts."""
+    spark.sparkContext.setJobGroup(group, group)
+    run()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_more_files_need_no_more_jobs(spark, rules, scratch):
+    def deliveries(days):
+        return raw_frame(spark, [raw_row(review_id=f"r{k}", batch=k, received=T1 + dt.timedelta(days=k)) for k in range(days)])
+
+    few, many = (
+        jobs_run(spark, f"{scratch}-{n}", lambda n=n: loads.backfill(deliveries(n), rules, f"{scratch}/t{n}", f"{scratch}/l{n}"))
+        for n in (2, 12)
+    )
+    assert few and many <= few + 2
+    assert read_store(spark, f"{scratch}/t12").count() == 12
+
+
+def test_files_with_the_same_time_replace_their_day_in_order(spark, rules, scratch):
+    raw = raw_frame(
+        spark,
+        [raw_row(review_id="a", batch=2, received=T1), raw_row(review_id=None, batch=2, received=T1),
+         raw_row(review_id="b", batch=1, received=T1), raw_row(review_id="c", batch=3, received=T1, rating="five")],
+    )
+    shape_only = RuleSet(tuple(r for r in rules.rules if r.column == "review_rating"))
+    done = loads.backfill(raw, shape_only, f"{scratch}/t", f"{scratch}/landing")
+    assert [(f.batch_id, n) for f, n in done] == [(1, 1), (2, 2), (3, 0)]
+    assert {r.review_id for r in read_store(spark, f"{scratch}/t").collect()} == {"a", None}
+
+
 def test_load_times_do_not_depend_on_the_local_time_zone(spark, rules, small_dir, scratch, monkeypatch):
     raw = tables.read_review_rows(spark, small_dir)
     monkeypatch.setenv("TZ", "America/New_York")

@@ -13,7 +13,7 @@ from custos.operators.latest import keep_latest
 from custos.operators.rules import RuleSet, apply_rules
 from custos.operators.standardize import standardize
 from custos.plans import loads
-from custos.plans.upsert import merge_into_current, read_current
+from custos.plans.upsert import files_per_bucket, merge_into_current, read_current
 from custos.schema import STORED_COLUMNS
 from custos.sources import tables
 from custos.sources.store import read_store
@@ -111,14 +111,17 @@ def test_merges_in_any_order_equal_all_at_once(spark, rules, small_dir, scratch)
     assert rows_of(read_current(spark, f"{scratch}/forward")) == expected
 
 
-def test_every_file_is_merged_on_its_own(spark, small_dir, monkeypatch):
+def test_every_file_is_merged_on_its_own(spark, rules, small_dir, scratch):
     from custos.plans import jobs
 
-    merged = []
-    merge = jobs.merge_into_current
-    monkeypatch.setattr(jobs, "merge_into_current", lambda rows, *a: merged.append(rows) or merge(rows, *a))
-    jobs.upsert_current_reviews(spark, small_dir)
-    assert len(merged) == len(loads.delivered_files(tables.read_review_rows(spark, small_dir)))
+    raw = tables.read_review_rows(spark, small_dir)
+    valid = standardize(apply_rules(raw, rules.row_rules()))
+    expected = Counter()
+    for f in loads.delivered_files(raw):
+        expected += rows_of(keep_latest(valid.where(F.col("batch_id") == f.batch_id)).select(*STORED_COLUMNS))
+    root = jobs.merge_every_file(spark, small_dir)
+    assert rows_of(spark.read.parquet(root).select(*STORED_COLUMNS)) == expected
+    assert files_per_bucket(spark, root).where("files > 1").count() > 0
 
 
 def jobs_run(spark, group, run):

@@ -13,8 +13,10 @@ from __future__ import annotations
 import csv
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from custos.schema import RAW_HEADERS, stored_schema
@@ -140,19 +142,31 @@ def read_delivery(
     )
 
 
+def _place(path: str) -> tuple[str, str]:
+    """Host or bucket, and path, of a file's address with or without a scheme."""
+    scheme, found, rest = path.partition(":/")
+    if not found or "/" in scheme:
+        return "", path
+    host, _, below = rest[1:].partition("/") if rest.startswith("/") else ("", "", rest)
+    return host, f"/{below}"
+
+
 def check_headers(
     spark: SparkSession,
     paths: Sequence[str],
     headers: Sequence[str] = tuple(RAW_HEADERS),
-    parallelism: int = 8,
 ) -> dict[str, bool]:
     """Whether each file's header equals the expected names, in order, exactly.
 
-    Only the first record of each file is read. The checks are independent
-    small jobs, so they are submitted concurrently.
+    One job reads the first line of all files, however many they are.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda p: header_matches(spark, p, headers), paths))
-    return dict(zip(paths, results))
+    if not paths:
+        return {}
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), "value",
+    )
+    first = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "line").alias("header")).collect()
+    found = {_place(unquote(r.path)): tuple(next(csv.reader([r.header]), ())) for r in first}
+    found |= {("", path): names for (_, path), names in found.items() if ("", path) not in found}  # for paths without a scheme
+    return {p: found.get(_place(p)) == tuple(headers) for p in paths}

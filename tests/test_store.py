@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custos.operators.standardize import standardize
-from custos.schema import STORED_COLUMNS
+from custos.schema import RAW_HEADERS, STORED_COLUMNS
 from custos.sources.csv_files import (
     check_headers,
     export_csv,
@@ -134,6 +134,21 @@ def test_header_check_rejects_swapped_and_short_headers(spark, scratch):
     assert len(list_files(spark, base)) == 4
 
 
+def test_headers_of_all_files_are_read_by_one_job(spark, tmp_path):
+    good = ",".join(RAW_HEADERS)
+    for k in range(6):
+        os.makedirs(f"{tmp_path}/in/batch_id={k}")
+        with open(f"{tmp_path}/in/batch_id={k}/a b.csv", "w", encoding="utf-8") as handle:
+            handle.write(["", good, f"{good}\nr1", f"x\n{good}", f"{good},x", f"{good}\n{'y' * 99}"][k])
+    paths = [f"{'file://' if k % 2 else ''}{tmp_path}/in/batch_id={k}/a b.csv" for k in range(6)]
+    spark.sparkContext.setJobGroup(str(tmp_path), "headers")
+    verdict = check_headers(spark, paths)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [verdict[p] for p in paths] == [False, True, True, False, False, True]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))) <= 2
+    assert check_headers(spark, []) == {}
+
+
 def test_exports_never_touch_the_table_folder(spark, scratch):
     from custos.sources.store import is_inside
 

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from custos.llm.phrases import top_phrases
+import numpy as np
+
+from custos.llm.phrases import PLACES, _frequent_hashes, top_phrases
 
 SCHEMA = "doc_id bigint, lang string, text string, phrase string, words string"
 
@@ -43,3 +45,12 @@ def test_phrases_equal_a_count_of_all(spark):
     assert found == expected(rows, 12, 40) and len(found) > 60
     assert top_phrases(frame.limit(0)).count() == 0
     assert top_phrases(frame, min_count=10**6).count() == 0
+
+
+def test_rare_phrases_are_left_out_before_they_are_counted_by_their_words(spark):
+    texts = [f"often again once{k} twice{k // 2}" for k in range(600)]  # made-up words of known frequency
+    frame = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    every = np.full(PLACES // 64, 2**64 - 1, np.uint64)
+    found = lambda least: int(np.bitwise_count(_frequent_hashes(frame, least, range(1, 3), every, None)).sum())
+    assert found(2) == 3 + 300  # often, again, both together, and the words that occur twice
+    assert found(600) == 3

@@ -8,6 +8,7 @@ from custos.operators.lookup import filter_reviews
 from custos.operators.rules import RuleSet, flag_failures, quality_report
 from custos.operators.standardize import standardize
 from custos.plans.jobs import read_policy
+from custos.plans.upkeep import people_named_in_reviews
 from custos.schema import STORED_COLUMNS
 from custos.sources import tables
 from custos.sources.store import read_store, write_days
@@ -46,3 +47,7 @@ def test_report_is_one_aggregate_per_key_rule(spark, small_dir):
     plan = plan_text(quality_report(tables.read_review_rows(spark, small_dir), rules), "simple")
     assert "BatchEvalPython" not in plan
     assert plan.count("HashAggregate") <= 6
+
+
+def test_the_search_for_named_people_picks_the_latest_versions_only_once(spark, small_dir):
+    assert "Window" not in plan_text(people_named_in_reviews(spark, small_dir), "simple")

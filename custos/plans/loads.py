@@ -8,13 +8,14 @@ nothing. Replaying the files in arrival order (``received_at``, then
 ``batch_id``) leaves every day holding the rows of the last file of that day
 that stored any.
 
-To make each load cost only its own file, the delivery is first laid out as
-a landing table partitioned by ``batch_id``; a load then reads one partition
-and partition pruning skips every other file.
-
 Loads of different days don't touch each other. So a replay takes turns: one Spark
 job loads the first file of every day, the next job every day's second file, and so
 on. The number of jobs is that of the files of the busiest day.
+
+To make each job cost only its own files, the delivery is first laid out as a landing
+table with one partition per turn. Within a partition the rows are sorted by
+``batch_id``, so that reading a single file again skips most others. A partition per
+file would make thousands of small folders.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from custos.functions.parsing import utc_date
 from custos.operators.governance import Policy
@@ -36,7 +38,9 @@ from custos.schema import BATCH_ID, INGESTION_DATE, KEY, RAW_SCHEMA, RECEIVED_AT
 from custos.sources.store import write_days, write_tags
 
 LOADS_TABLE = "_loads"
+ROW_GROUP_BYTES = 16 << 20
 _LOAD_TIME = "_custos_load_time"
+_TURN = "load_turn"
 
 
 @dataclass(frozen=True)
@@ -70,24 +74,33 @@ def delivered_files(raw: DataFrame) -> list[DeliveredFile]:
     return sorted(files, key=lambda f: (f.received_at, f.batch_id))
 
 
-def land_by_file(raw: DataFrame, landing_root: str) -> None:
-    """Lay out raw rows as a new landing table with one partition per file."""
-    raw.hint("rebalance", BATCH_ID).write.mode("errorifexists").partitionBy(BATCH_ID).parquet(landing_root)
+def load_turns(files: list[DeliveredFile]) -> list[list[DeliveredFile]]:
+    """The first file of every day, then every day's second file, and so on, in arrival order."""
+    by_day: dict[date, list[DeliveredFile]] = {}
+    for f in sorted(files, key=lambda f: (f.received_at, f.batch_id)):
+        by_day.setdefault(f.day, []).append(f)
+    return [[f for f in turn if f] for turn in zip_longest(*by_day.values())]
 
 
-def read_landed_file(spark: SparkSession, landing_root: str, batch_id: int) -> DataFrame:
-    """The rows of one landed file; the partition filter prunes all others."""
-    return read_landed_files(spark, landing_root, [batch_id])
+def land_by_turn(raw: DataFrame, turns: list[list[DeliveredFile]], landing_root: str, mode: str = "errorifexists") -> None:
+    """Lay out the raw rows of the files in ``turns`` as a landing table with one partition per turn."""
+    numbered = [(f.batch_id, f.received_at, n) for n, turn in enumerate(turns) for f in turn]
+    times = raw.sparkSession.createDataFrame(numbered, f"{BATCH_ID} bigint, {_LOAD_TIME} timestamp, {_TURN} int")
+    rows = raw.join(F.broadcast(times), BATCH_ID).hint("rebalance", _TURN)
+    # Small row groups let many tasks share a turn, and let a reader of one file skip the others.
+    writer = rows.sortWithinPartitions(_TURN, BATCH_ID).write.mode(mode).option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.partitionBy(_TURN).parquet(landing_root)
 
 
-def read_landed_files(spark: SparkSession, landing_root: str, batch_ids: list[int]) -> DataFrame:
-    """The rows of some landed files; the partition filter prunes all others."""
-    return (
-        spark.read.schema(RAW_SCHEMA)
-        .parquet(landing_root)
-        .where(F.col(BATCH_ID).isin(*batch_ids))
-        .select(*RAW_SCHEMA.names)
-    )
+def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The landed rows with the time and the turn of their load."""
+    schema = StructType([*RAW_SCHEMA, StructField(_LOAD_TIME, TimestampType()), StructField(_TURN, IntegerType())])
+    return spark.read.schema(schema).parquet(landing_root)
+
+
+def read_landed_file(spark: SparkSession, landing_root: str, batch_id: int) -> DataFrame:
+    """The rows of one landed file."""
+    return read_landing(spark, landing_root).where(F.col(BATCH_ID) == batch_id).select(*RAW_SCHEMA.names)
 
 
 def file_rows(rows: DataFrame, rules: RuleSet, run_ts: datetime) -> DataFrame:
@@ -137,35 +150,34 @@ def log_loads(
     log.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/{LOADS_TABLE}")
 
 
-def _valid_rows(landed: DataFrame, files: list[DeliveredFile], rules: RuleSet) -> DataFrame:
-    """The rows of ``files`` that pass the row rules on the day of their load, with the load time."""
-    times = landed.sparkSession.createDataFrame([(f.batch_id, f.received_at) for f in files], f"{BATCH_ID} bigint, {_LOAD_TIME} timestamp")
-    rows = landed.where(F.col(BATCH_ID).isin([f.batch_id for f in files])).join(F.broadcast(times), BATCH_ID)
-    return apply_rules(rows, rules.row_rules(), run_day=utc_date(F.col(_LOAD_TIME)))
-
-
 def load_files(
-    landed: DataFrame, files: list[DeliveredFile], rules: RuleSet, table_root: str
+    raw: DataFrame,
+    files: list[DeliveredFile],
+    rules: RuleSet,
+    table_root: str,
+    landing_root: str,
+    landing_mode: str = "errorifexists",
 ) -> list[tuple[DeliveredFile, int]]:
     """Load each file on its own; returns the files in arrival order with the number of rows each stored.
 
     The files of one day replace that day one after another, in arrival order; each
-    Spark job loads one file of every day. ``landed`` holds the raw rows of the files.
+    Spark job loads one file of every day. ``raw`` holds the rows of the files, which
+    are first laid out by turn at ``landing_root``.
     """
     if not files:
         return []
-    files = sorted(files, key=lambda f: (f.received_at, f.batch_id))
-    by_day: dict[date, list[DeliveredFile]] = {}
-    for f in files:
-        by_day.setdefault(f.day, []).append(f)
-    for turn in zip_longest(*by_day.values()):
-        valid = _valid_rows(landed, [f for f in turn if f], rules)
-        latest = keep_latest(standardize(valid, load_time=F.col(_LOAD_TIME)), [BATCH_ID, KEY])
+    turns = load_turns(files)
+    land_by_turn(raw, turns, landing_root, landing_mode)
+    landed = read_landing(raw.sparkSession, landing_root)
+    valid = apply_rules(landed, rules.row_rules(), run_day=utc_date(F.col(_LOAD_TIME)))
+    for turn in range(len(turns)):
+        typed = standardize(valid.where(F.col(_TURN) == turn), load_time=F.col(_LOAD_TIME))
+        latest = keep_latest(typed, [BATCH_ID, KEY])
         write_days(latest.select(*STORED_COLUMNS).hint("rebalance", INGESTION_DATE), table_root)
     # A load stores one row for each key, of which null is one.
-    counts = _valid_rows(landed, files, rules).groupBy(BATCH_ID).agg(F.count_distinct(F.struct(KEY)).alias("rows"))
+    counts = valid.groupBy(BATCH_ID).agg(F.count_distinct(F.struct(KEY)).alias("rows"))
     stored = {r[BATCH_ID]: r["rows"] for r in counts.collect()}
-    return [(f, stored.get(f.batch_id, 0)) for f in files]
+    return [(f, stored.get(f.batch_id, 0)) for f in sorted(files, key=lambda f: (f.received_at, f.batch_id))]
 
 
 def backfill(
@@ -178,10 +190,7 @@ def backfill(
     """Replay every delivered file as its own load, in arrival order."""
     rules.validate()
     spark = raw.sparkSession
-    files = delivered_files(raw)
-    land_by_file(raw, landing_root)
-    landed = spark.read.schema(RAW_SCHEMA).parquet(landing_root).select(*RAW_SCHEMA.names)
-    done = load_files(landed, files, rules, table_root)
+    done = load_files(raw, delivered_files(raw), rules, table_root, landing_root)
     if done:
         log_loads(spark, table_root, done)
     if policy is not None and any(stored for _, stored in done):

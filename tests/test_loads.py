@@ -168,3 +168,11 @@ def test_load_times_do_not_depend_on_the_local_time_zone(spark, rules, small_dir
     stored = read_store(spark, f"{scratch}/t").select("last_updated").distinct()
     assert stored.count() > 0
     assert stored.join(raw, F.col("last_updated") == F.col("received_at"), "left_anti").count() == 0
+
+
+def test_files_of_different_days_are_landed_together(spark, rules, scratch):
+    raw = raw_frame(spark, [raw_row(review_id=f"r{k}", batch=k, received=T1 + dt.timedelta(days=k)) for k in range(12)])
+    loads.backfill(raw, rules, f"{scratch}/t", f"{scratch}/l")
+    assert len(spark.read.parquet(f"{scratch}/l").inputFiles()) == 1
+    for k in range(12):
+        assert [r.review_id for r in loads.read_landed_file(spark, f"{scratch}/l", k).collect()] == [f"r{k}"]

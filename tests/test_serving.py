@@ -10,7 +10,7 @@ from custos.operators.governance import governed_view
 from custos.operators.lookup import filter_reviews
 from custos.operators.standardize import standardize
 from custos.plans.jobs import read_policy
-from custos.plans.serving import EXPORT_ID, email_probes, request_counts, request_exports, role_views
+from custos.plans.serving import EXPORT_ID, email_probes, export_role_views, partition_name, request_counts, request_exports, role_views
 from custos.schema import STORED_COLUMNS
 from custos.sources import tables
 from rows import raw_frame, raw_row
@@ -133,3 +133,19 @@ def test_an_unknown_role_stops_a_lookup_before_reviews_are_read(spark, small_dir
     monkeypatch.setattr(jobs.tables, "read_review_rows", lambda *a: pytest.fail("reviews were read"))
     with pytest.raises(ValueError):
         getattr(jobs, job)(spark, small_dir, role="visitor")
+
+
+def test_every_role_gets_its_own_folder(spark, policy, stored, scratch):
+    expected = role_views(stored, policy).select("role", "review_id", "email_address")
+    export_role_views(stored, policy, f"{scratch}/views")
+    written = spark.read.csv(f"{scratch}/views", header=True).select(*expected.columns)
+    assert sorted(map(str, written.collect())) == sorted(map(str, expected.collect()))
+    export_role_views(stored.limit(0), policy, f"{scratch}/none")
+    for role in policy.roles:
+        assert spark.read.text(f"{scratch}/none/role={role}").count() == 1  # the header
+
+
+def test_partition_names_are_escaped_as_spark_does(spark, scratch):
+    value = "a/b:c=d%e'f \u00e9"
+    spark.createDataFrame([(1, value)], "n int, role string").write.partitionBy("role").parquet(f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t/role={partition_name(value)}").count() == 1

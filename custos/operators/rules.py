@@ -254,16 +254,21 @@ def flag_failures(
     return counted.select(*columns, flagged.alias(FAILED_RULES))
 
 
+def passes_row_rules(rules: RuleSet, run_day: Column | None = None) -> Column:
+    """True when a row passes every row rule; key rules are left out."""
+    passed = F.lit(True)
+    for _, failed in failures(rules.row_rules(), run_day):
+        passed = passed & ~failed
+    return passed
+
+
 def apply_rules(
     df: DataFrame, rules: RuleSet, run_day: Column | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Rows passing every rule, unchanged, repeats kept."""
     rules.validate()
     if not rules.key_rules().rules:
-        passed = F.lit(True)
-        for _, failed in failures(rules, run_day):
-            passed = passed & ~failed
-        return df.where(passed)
+        return df.where(passes_row_rules(rules, run_day))
     flagged = flag_failures(df, rules, run_day, scope)
     return flagged.where(F.size(FAILED_RULES) == 0).drop(FAILED_RULES)
 

@@ -15,7 +15,8 @@ on. The number of jobs is that of the files of the busiest day.
 To make each job cost only its own files, the delivery is first laid out as a landing
 table with one partition per turn. Within a partition the rows are sorted by
 ``batch_id``, so that reading a single file again skips most others. A partition per
-file would make thousands of small folders.
+file would make thousands of small folders. Each landed row is marked as valid or not,
+so the rules are checked once for all loads; rows that fail stay for later reloads.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType, TimestampType
 
 from custos.functions.parsing import utc_date
 from custos.operators.governance import Policy
 from custos.operators.latest import keep_latest
-from custos.operators.rules import RuleSet, apply_rules
+from custos.operators.rules import RuleSet, apply_rules, passes_row_rules
 from custos.operators.standardize import standardize
 from custos.plans.ingest import as_utc, utc_day
 from custos.schema import BATCH_ID, INGESTION_DATE, KEY, RAW_SCHEMA, RECEIVED_AT, STORED_COLUMNS
@@ -41,6 +42,7 @@ LOADS_TABLE = "_loads"
 ROW_GROUP_BYTES = 16 << 20
 _LOAD_TIME = "_custos_load_time"
 _TURN = "load_turn"
+_VALID = "_custos_valid"
 
 
 @dataclass(frozen=True)
@@ -82,20 +84,23 @@ def load_turns(files: list[DeliveredFile]) -> list[list[DeliveredFile]]:
     return [[f for f in turn if f] for turn in zip_longest(*by_day.values())]
 
 
-def land_by_turn(raw: DataFrame, turns: list[list[DeliveredFile]], landing_root: str, mode: str = "errorifexists") -> None:
-    """Lay out the raw rows of the files in ``turns`` as a landing table with one partition per turn."""
+def land_by_turn(
+    raw: DataFrame, turns: list[list[DeliveredFile]], rules: RuleSet, landing_root: str, mode: str = "errorifexists"
+) -> None:
+    """Lay out the raw rows of the files in ``turns``, marked by the row rules, as a landing table with one partition per turn."""
     numbered = [(f.batch_id, f.received_at, n) for n, turn in enumerate(turns) for f in turn]
     times = raw.sparkSession.createDataFrame(numbered, f"{BATCH_ID} bigint, {_LOAD_TIME} timestamp, {_TURN} int")
-    rows = raw.join(F.broadcast(times), BATCH_ID).hint("rebalance", _TURN)
+    valid = passes_row_rules(rules, run_day=utc_date(F.col(_LOAD_TIME)))
+    rows = raw.join(F.broadcast(times), BATCH_ID).withColumn(_VALID, valid).hint("rebalance", _TURN)
     # Small row groups let many tasks share a turn, and let a reader of one file skip the others.
     writer = rows.sortWithinPartitions(_TURN, BATCH_ID).write.mode(mode).option("parquet.block.size", ROW_GROUP_BYTES)
     writer.partitionBy(_TURN).parquet(landing_root)
 
 
 def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The landed rows with the time and the turn of their load."""
-    schema = StructType([*RAW_SCHEMA, StructField(_LOAD_TIME, TimestampType()), StructField(_TURN, IntegerType())])
-    return spark.read.schema(schema).parquet(landing_root)
+    """The landed rows with the time and the turn of their load, and whether they are valid."""
+    added = [StructField(_LOAD_TIME, TimestampType()), StructField(_VALID, BooleanType()), StructField(_TURN, IntegerType())]
+    return spark.read.schema(StructType([*RAW_SCHEMA, *added])).parquet(landing_root)
 
 
 def read_landed_file(spark: SparkSession, landing_root: str, batch_id: int) -> DataFrame:
@@ -167,9 +172,8 @@ def load_files(
     if not files:
         return []
     turns = load_turns(files)
-    land_by_turn(raw, turns, landing_root, landing_mode)
-    landed = read_landing(raw.sparkSession, landing_root)
-    valid = apply_rules(landed, rules.row_rules(), run_day=utc_date(F.col(_LOAD_TIME)))
+    land_by_turn(raw, turns, rules, landing_root, landing_mode)
+    valid = read_landing(raw.sparkSession, landing_root).where(_VALID)
     for turn in range(len(turns)):
         typed = standardize(valid.where(F.col(_TURN) == turn), load_time=F.col(_LOAD_TIME))
         latest = keep_latest(typed, [BATCH_ID, KEY])

@@ -176,3 +176,13 @@ def test_files_of_different_days_are_landed_together(spark, rules, scratch):
     assert len(spark.read.parquet(f"{scratch}/l").inputFiles()) == 1
     for k in range(12):
         assert [r.review_id for r in loads.read_landed_file(spark, f"{scratch}/l", k).collect()] == [f"r{k}"]
+
+
+def test_rules_are_checked_once_and_failing_rows_stay_for_reloads(spark, rules, scratch):
+    raw = raw_frame(spark, [raw_row(review_id="a", batch=1, received=T1), raw_row(review_id="b", batch=1, received=T1, rating="five")])
+    root, landing = f"{scratch}/t", f"{scratch}/l"
+    loads.backfill(raw, rules, root, landing)
+    landed = loads.read_landing(spark, landing)
+    assert {(r.review_id, r._custos_valid) for r in landed.collect()} == {("a", True), ("b", False)}
+    loads.reload_file(spark, landing, loads.delivered_files(raw)[0], RuleSet(()), root)
+    assert {r.review_id for r in read_store(spark, root).collect()} == {"a", "b"}
